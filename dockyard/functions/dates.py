@@ -23,7 +23,7 @@ def parse_mixed_date(text: Column) -> Column:
     ``yyyy-MM-dd`` is ISO. ``dd-dd-yyyy`` is day-month when the first part
     exceeds 12, otherwise month-day. Impossible dates and other shapes are NULL.
     """
-    first = F.substring(text, 1, 2).cast("int")
+    first = F.substring(text, 1, 2).try_cast("int")
     two_part = F.when(first > 12, F.try_to_date(text, "dd-MM-yyyy")).otherwise(
         F.try_to_date(text, "MM-dd-yyyy"))
     return (F.when(text.rlike(_ISO), F.try_to_date(text, "yyyy-MM-dd"))

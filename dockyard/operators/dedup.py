@@ -41,16 +41,6 @@ def flag_first(df: DataFrame, key: str, order: list[str], row_key: list[str],
     return df.join(firsts, row_key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def first_row_of_key(df: DataFrame, key: str, order: list[str], row_key: list[str],
-                     prefix: str = "first_") -> DataFrame:
-    """Adds the row key of the earliest row of the same key (columns ``prefix+name``)."""
-    firsts = first_per_key(df, key, order, row_key).select(
-        key, *[F.col(c).alias(prefix + c) for c in row_key])
-    hot_safe = firsts.withColumnRenamed(key, "_k")
-    joined = df.join(hot_safe, F.col(key).eqNullSafe(F.col("_k")), "left").drop("_k")
-    return joined
-
-
 def key_counts(df: DataFrame, key: str, name: str = "key_rows") -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
 

@@ -16,6 +16,11 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def table_glob(data_dir: str, name: str) -> str:
+    """The table file as a one-file glob: a streaming file source reads a folder or a glob."""
+    return os.path.join(data_dir, f"{name}.parque[t]")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))

@@ -1,0 +1,93 @@
+"""Per-id state transition of the streaming cleansing (pure pandas, no Spark).
+
+State per normalised id: the earliest row over all rows and the earliest
+lifecycle-complete row, each as JSON of primitive values. Rows are ordered by
+(shipment date missing, shipment day, landing time, source file, line).
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+
+EVENT_FIELDS = [
+    ("norm_id", "string"), ("source_file", "string"), ("line_no", "bigint"),
+    ("landed_us", "bigint"), ("sd_days", "int"), ("sd_missing", "boolean"),
+    ("delivery_date", "string"), ("status_code", "string"), ("status_label", "string"),
+    ("reason", "string"), ("origin", "string"), ("destination", "string"),
+    ("carrier", "string"), ("cost", "double"), ("stage_delivery", "string"),
+    ("missing_date", "boolean"), ("invalid_id", "boolean"), ("passes", "boolean"),
+]
+_ROW_FIELDS = [n for n, _ in EVENT_FIELDS]
+_PANDAS_TYPES = {"string": "object", "bigint": "Int64", "int": "Int32", "boolean": "boolean",
+                 "double": "float64"}
+_DTYPES = {"kind": "object", **{n: _PANDAS_TYPES[t] for n, t in EVENT_FIELDS}}
+
+
+def _order_of(row: dict) -> tuple:
+    return (bool(row["sd_missing"]), int(row["sd_days"] or 0), int(row["landed_us"]),
+            row["source_file"], int(row["line_no"]))
+
+
+def _plain(row: dict) -> dict:
+    out = {}
+    for name in _ROW_FIELDS:
+        value = row[name]
+        if value is None or (isinstance(value, float) and pd.isna(value)) or value is pd.NA:
+            out[name] = None
+        elif hasattr(value, "item"):
+            out[name] = value.item()
+        else:
+            out[name] = value
+    return out
+
+
+def _events(kind: str, rows: list[dict]) -> list[dict]:
+    return [{"kind": kind, **row} for row in rows]
+
+
+def cleansing_step(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Events of one id for one micro-batch, given the id's state."""
+    frame = pd.concat(list(batches), ignore_index=True)
+    all_first = stage_first = None
+    if state.exists:
+        stored_all, stored_stage = state.get
+        all_first = json.loads(stored_all) if stored_all else None
+        stage_first = json.loads(stored_stage) if stored_stage else None
+    rows = [_plain(r) for r in frame.to_dict("records")]
+    rows.sort(key=_order_of)
+    unique, seen = [], set()
+    for row in rows:
+        ident = (row["source_file"], row["line_no"])
+        if ident in seen or (all_first and ident == (all_first["source_file"], all_first["line_no"])):
+            continue
+        seen.add(ident)
+        unique.append(row)
+    if not unique:
+        return
+    quarantined: list[dict] = []
+    candidate = unique[0]
+    if all_first is None or _order_of(candidate) < _order_of(all_first):
+        if all_first is not None:
+            quarantined.append(all_first)
+        all_first = candidate
+    first_ident = (all_first["source_file"], all_first["line_no"])
+    for row in unique:
+        if row["missing_date"] or row["invalid_id"] or (row["source_file"], row["line_no"]) != first_ident:
+            quarantined.append(row)
+    kept_before = stage_first
+    for row in unique:
+        if row["passes"] and (stage_first is None or _order_of(row) < _order_of(stage_first)):
+            stage_first = row
+    state.update((json.dumps(all_first), json.dumps(stage_first) if stage_first else None))
+    out = _events("quarantine", quarantined)
+    if stage_first is not kept_before and stage_first is not None and not stage_first["invalid_id"]:
+        if kept_before is not None:
+            out += _events("retract", [kept_before])
+        out += _events("silver", [stage_first])
+    if out:
+        yield pd.DataFrame(out, columns=["kind", *_ROW_FIELDS]).astype(_DTYPES)
+
+
