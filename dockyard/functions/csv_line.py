@@ -13,10 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field after a separating comma. Alternatives in order: quoted field still
-# open at end of line, closed quoted field, unquoted text.
-FIELD_PATTERN = r',("(?:[^"]|"")*\z|"(?:[^"]|"")*"|[^,]*)'
+# open at end of line, closed quoted field, unquoted text. Possessive
+# quantifiers stop the matcher from backtracking into a quoted field.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+\z|"(?:[^"]++|"")*+"|[^,]*+)'
 # A quoted field that was closed properly.
-_CLOSED_QUOTED = r'^"(?:[^"]|"")*"\z'
+_CLOSED_QUOTED = r'^"(?:[^"]++|"")*+"\z'
 
 
 def raw_fields(line: Column) -> Column:

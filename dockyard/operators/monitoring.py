@@ -14,7 +14,7 @@ from dockyard.functions.rates import rate_percent
 from dockyard.operators.cleanse import bronze_outcomes, quarantine_flags
 from dockyard.operators.marts import count_where
 from dockyard.rules import DEFAULT_RULES, Rules
-from dockyard.sources.feed import data_lines, with_line_shape
+from dockyard.sources.feed import split_line_shape
 
 
 def quarantine_volume_daily(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -59,7 +59,7 @@ def silver_yield_by_file(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
 
 def feed_file_stats(feed: DataFrame) -> DataFrame:
     """Per landed file: distinct data lines, well-formed records and latest landing time."""
-    shaped = with_line_shape(data_lines(feed))
+    shaped = split_line_shape(feed)
     stats = shaped.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("data_lines"),
         count_where(F.col("well_formed")).alias("records"),

@@ -19,24 +19,23 @@ from dockyard.rules import FEED_FIELDS
 ROW_KEY = ["source_file", "line_no"]
 LANDING_COLUMNS = ["source_file", "line_no", "landed_at"]
 BRONZE_COLUMNS = LANDING_COLUMNS + list(FEED_FIELDS)
+_RECORD_TYPES = [("source_file", "string"), ("line_no", "bigint"), ("landed_at", "timestamp")] + [
+    (name, "date" if name == "shipment_date" else "double" if name == "shipping_cost" else "string")
+    for name in FEED_FIELDS]
 
 
 def data_lines(feed: DataFrame) -> DataFrame:
     """Data lines (line 1 is the header), each (source_file, line_no) once.
 
-    Verbatim copies share file, line number, time and text, so the de-duplication
-    keeps any one of them; it aggregates map-side, so a line copied many times
-    never reaches one task as a whole.
+    Copies of a line are equal in every column, so a keys-only distinct is
+    exact; it runs as a hash aggregation, combined map-side, so a line copied
+    many times never reaches one task as a whole.
     """
-    return feed.where(F.col("line_no") > 1).dropDuplicates(ROW_KEY)
-
-
-def _split(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_fields", csv_line.raw_fields(F.col("line")))
+    return feed.where(F.col("line_no") > 1).select(*LANDING_COLUMNS, "line").distinct()
 
 
 def _typed(fields: Column) -> list[Column]:
-    values = {name: F.get(fields, i) for i, name in enumerate(FEED_FIELDS)}
+    values = {name: csv_line.unquote(F.get(fields, i)) for i, name in enumerate(FEED_FIELDS)}
     out = []
     for name in FEED_FIELDS:
         value = values[name]
@@ -49,11 +48,17 @@ def _typed(fields: Column) -> list[Column]:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Well-formed lines of a (de-duplicated) line set as typed bronze rows."""
-    split = _split(lines)
-    ok = split.where(csv_line.is_well_formed(F.col("_fields"), len(FEED_FIELDS)))
-    values = ok.select(*LANDING_COLUMNS, csv_line.unquote_all(F.col("_fields")).alias("_values"))
-    return values.select(*[F.col(c) for c in LANDING_COLUMNS], *_typed(F.col("_values")))
+    """Well-formed lines of a de-duplicated line set as typed bronze rows.
+
+    Each line yields zero or one record through a generator: the split is
+    computed once in the projection below it, and later filters on record
+    fields cannot be pushed below a generator, so they never re-run the split.
+    """
+    split = lines.select(*LANDING_COLUMNS, csv_line.raw_fields(F.col("line")).alias("_fields"))
+    record = F.struct(*[F.col(c) for c in LANDING_COLUMNS], *_typed(F.col("_fields")))
+    ok = csv_line.is_well_formed(F.col("_fields"), len(FEED_FIELDS))
+    none = F.array().cast("array<struct<" + ",".join(f"{c}:{t}" for c, t in _RECORD_TYPES) + ">>")
+    return split.select(F.inline(F.when(ok, F.array(record)).otherwise(none)))
 
 
 def bronze(feed: DataFrame) -> DataFrame:
@@ -63,16 +68,24 @@ def bronze(feed: DataFrame) -> DataFrame:
 
 def malformed_lines(feed: DataFrame) -> DataFrame:
     """Data lines that do not split into nine fields or end in an open quote."""
-    split = _split(data_lines(feed))
-    return split.where(~csv_line.is_well_formed(F.col("_fields"), len(FEED_FIELDS))).select(
-        "source_file", "line_no", "landed_at", "line",
-        csv_line.field_count(F.col("_fields")).cast("int").alias("field_count"),
-    )
+    split = data_lines(feed).select(*LANDING_COLUMNS, "line",
+                                    csv_line.raw_fields(F.col("line")).alias("_fields"))
+    bad = F.struct(*[F.col(c) for c in LANDING_COLUMNS], F.col("line"),
+                   csv_line.field_count(F.col("_fields")).cast("int").alias("field_count"))
+    ok = csv_line.is_well_formed(F.col("_fields"), len(FEED_FIELDS))
+    return split.select(F.inline(F.when(~ok, F.array(bad)).otherwise(F.array().cast(
+        "array<struct<source_file:string,line_no:bigint,landed_at:timestamp,line:string,"
+        "field_count:int>>"))))
 
 
 def with_line_shape(lines: DataFrame) -> DataFrame:
     """Adds ``well_formed`` to a set of lines."""
-    split = _split(lines)
+    split = lines.withColumn("_fields", csv_line.raw_fields(F.col("line")))
     return split.withColumn(
         "well_formed", csv_line.is_well_formed(F.col("_fields"), len(FEED_FIELDS))
     ).drop("_fields")
+
+
+def split_line_shape(feed: DataFrame) -> DataFrame:
+    """Distinct data lines with ``well_formed``."""
+    return with_line_shape(data_lines(feed))
