@@ -107,12 +107,12 @@ def stored_events(spark: SparkSession, out_dir: str) -> DataFrame:
 def stored_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantine dataset kept by the stream, with the landing file and line of each row."""
     events = stored_events(spark, out_dir).where(F.col("kind") == "quarantine")
-    rows = events.dropDuplicates(["source_file", "line_no"])
-    return rows.select(
+    # A row may be set aside twice (on arrival and when displaced); both events are equal.
+    return events.select(
         "source_file", "line_no", F.col("norm_id").alias("shipment_id"),
         F.date_from_unix_date("sd_days").alias("shipment_date"), "delivery_date",
         F.col("status_code").alias("status"), F.col("reason").alias("failure_reason"),
-        "origin", "destination", "carrier", F.col("cost").alias("shipping_cost"))
+        "origin", "destination", "carrier", F.col("cost").alias("shipping_cost")).distinct()
 
 
 def stored_silver(spark: SparkSession, out_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
