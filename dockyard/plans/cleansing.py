@@ -99,3 +99,139 @@ def surplus_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = surplus.join(firsts, F.col(cleanse.ID).eqNullSafe(F.col("_k")), "inner")
     return joined.select("source_file", "line_no", F.col(cleanse.ID).alias("shipment_id"),
                          "rank", "first_file", "first_line")
+
+
+# DuckDB reference SQL over the same tables, each stating what its job returns.
+
+# Bronze: distinct data lines split as CSV; only nine-field lines with closed quotes.
+BRONZE_CTE_SQL = r"""
+lines AS (SELECT DISTINCT source_file, line_no, landed_at, line FROM shipment_feed WHERE line_no > 1),
+split AS (SELECT *, regexp_extract_all(',' || line, ',("(?:[^"]|"")*\z|"(?:[^"]|"")*"|[^,]*)', 1) AS f
+          FROM lines),
+shaped AS (SELECT *, len(f) = 9 AND NOT (f[len(f)][1] = '"'
+                                          AND NOT regexp_full_match(f[len(f)], '"(?:[^"]|"")*"')) AS ok
+           FROM split),
+vals AS (SELECT source_file, line_no, landed_at,
+                list_transform(f, lambda x: CASE WHEN x[1] = '"' THEN nullif(replace(x[2:-2], '""', '"'), '')
+                                            ELSE nullif(x, '') END) AS v
+         FROM shaped WHERE ok),
+bronze AS (SELECT source_file, line_no, landed_at, v[1] AS shipment_id,
+                  CASE WHEN regexp_full_match(v[2], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       THEN CAST(try_strptime(v[2], '%Y-%m-%d') AS DATE) END AS shipment_date,
+                  v[3] AS delivery_date, v[4] AS status, v[5] AS failure_reason, v[6] AS carrier,
+                  TRY_CAST(v[7] AS DOUBLE) AS shipping_cost, v[8] AS origin, v[9] AS destination
+           FROM vals),
+normal AS (SELECT *,
+             upper(CASE WHEN regexp_full_match(trim(shipment_id, ' '), '[+-]?[0-9]+')
+                         AND TRY_CAST(trim(shipment_id, ' ') AS DECIMAL(38,0))
+                             BETWEEN -2147483648 AND 2147483647
+                        THEN 'S' || trim(shipment_id, ' ') ELSE trim(shipment_id, ' ') END) AS nid,
+             upper(trim(status, ' ')) AS code,
+             CASE upper(status) WHEN 'FAILED' THEN 'Failed' WHEN 'DELIVERED' THEN 'Delivered'
+                  WHEN 'PENDING' THEN 'Pending' WHEN 'CANCELLED' THEN 'Cancelled'
+                  WHEN 'RETURNED' THEN 'Returned' WHEN 'IN_TRANSIT' THEN 'In Transit'
+                  ELSE status END AS label
+           FROM bronze),
+flags AS (SELECT *,
+            coalesce(nid IS NOT NULL AND left(nid, 1) = 'S' AND length(nid) IN (8, 9)
+                     AND regexp_full_match(substr(nid, 2), '[+-]?[0-9]+')
+                     AND TRY_CAST(substr(nid, 2) AS DECIMAL(38,0)) BETWEEN -2147483648 AND 2147483647,
+                     false) AS valid_id,
+            coalesce(code IN ('DELIVERED', 'FAILED', 'RETURNED'), false)
+              AND (delivery_date IS NULL OR delivery_date IN ('UNKNOWN', 'NULL', '')) AS missing_date,
+            row_number() OVER (PARTITION BY nid ORDER BY shipment_date ASC NULLS LAST, landed_at,
+                                                         source_file, line_no) AS rn
+          FROM normal),
+quarantined AS (SELECT * FROM flags WHERE missing_date OR NOT valid_id OR rn > 1),
+lifecycle AS (SELECT * FROM flags
+              WHERE coalesce(label IN ('Pending', 'In Transit', 'Cancelled')
+                             OR (label IN ('Delivered', 'Failed', 'Returned') AND delivery_date IS NOT NULL
+                                 AND delivery_date NOT IN ('UNKNOWN', 'NULL', '')), false)),
+staged AS (SELECT *, row_number() OVER (PARTITION BY nid ORDER BY shipment_date ASC NULLS LAST,
+                                        landed_at, source_file, line_no) AS srn
+           FROM lifecycle),
+staging AS (SELECT source_file, line_no, nid AS shipment_id, shipment_date,
+                   replace(delivery_date, '/', '-') AS delivery_date, trim(origin, ' ') AS origin,
+                   trim(destination, ' ') AS destination, trim(label, ' ') AS status,
+                   trim(failure_reason, ' ') AS status_reason, trim(carrier, ' ') AS carrier,
+                   shipping_cost, valid_id
+            FROM staged WHERE srn = 1),
+silver AS (SELECT source_file, line_no, shipment_id, shipment_date,
+                  CASE WHEN regexp_full_match(delivery_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                         THEN CAST(try_strptime(delivery_date, '%Y-%m-%d') AS DATE)
+                       WHEN regexp_full_match(delivery_date, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+                            AND CAST(delivery_date[1:2] AS INTEGER) > 12
+                         THEN CAST(try_strptime(delivery_date, '%d-%m-%Y') AS DATE)
+                       WHEN regexp_full_match(delivery_date, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+                         THEN CAST(try_strptime(delivery_date, '%m-%d-%Y') AS DATE)
+                  END AS delivery_date,
+                  status, status_reason, origin, destination, carrier,
+                  CAST(shipping_cost AS DECIMAL(7,2)) AS shipping_cost
+           FROM staging WHERE valid_id)
+"""
+
+PARSE_LANDED_FEED_SQL = f"""WITH {BRONZE_CTE_SQL}
+SELECT source_file, line_no, landed_at, shipment_id, shipment_date, delivery_date, status,
+       failure_reason, carrier, shipping_cost, origin, destination FROM bronze
+"""
+
+MALFORMED_FEED_LINES_SQL = f"""WITH {BRONZE_CTE_SQL}
+SELECT source_file, line_no, landed_at, line, CAST(len(f) AS INTEGER) AS field_count
+FROM shaped WHERE NOT ok
+"""
+
+QUARANTINE_SHIPMENTS_SQL = f"""WITH {BRONZE_CTE_SQL}
+SELECT nid AS shipment_id, shipment_date, delivery_date, code AS status,
+       trim(failure_reason, ' ') AS failure_reason, trim(origin, ' ') AS origin,
+       trim(destination, ' ') AS destination, trim(carrier, ' ') AS carrier, shipping_cost
+FROM quarantined
+"""
+
+QUARANTINE_WITH_REASONS_SQL = f"""WITH {BRONZE_CTE_SQL}
+SELECT source_file, line_no, nid AS shipment_id, missing_date, NOT valid_id AS invalid_id,
+       rn > 1 AS repeated_id
+FROM quarantined
+"""
+
+STAGING_SHIPMENTS_SQL = f"""WITH {BRONZE_CTE_SQL}
+SELECT shipment_id, shipment_date, delivery_date, origin, destination, status, status_reason,
+       carrier, shipping_cost FROM staging
+"""
+
+SILVER_SHIPMENTS_SQL = f"""WITH {BRONZE_CTE_SQL}
+SELECT shipment_id, shipment_date, delivery_date, status, status_reason, origin, destination,
+       carrier, shipping_cost, shipment_date AS created_at, delivery_date AS updated_at FROM silver
+"""
+
+_OUTCOMES_SQL = """
+outcomes AS (SELECT f.*, (f.missing_date OR NOT f.valid_id OR f.rn > 1) AS q,
+                    s.line_no IS NOT NULL AS in_silver
+             FROM flags f LEFT JOIN silver s USING (source_file, line_no))
+"""
+
+LAYER_ROW_COUNTS_SQL = f"""WITH {BRONZE_CTE_SQL}, {_OUTCOMES_SQL}
+SELECT 'bronze' AS layer, count(*) AS rows FROM outcomes
+UNION ALL SELECT 'staging', count(*) FROM staging
+UNION ALL SELECT 'silver', count(*) FILTER (WHERE in_silver) FROM outcomes
+UNION ALL SELECT 'quarantine', count(*) FILTER (WHERE q) FROM outcomes
+UNION ALL SELECT 'in_both', count(*) FILTER (WHERE q AND in_silver) FROM outcomes
+UNION ALL SELECT 'in_neither', count(*) FILTER (WHERE NOT q AND NOT in_silver) FROM outcomes
+"""
+
+ROWS_IN_BOTH_OR_NEITHER_SQL = f"""WITH {BRONZE_CTE_SQL}, {_OUTCOMES_SQL}
+SELECT source_file, line_no, nid AS shipment_id, status,
+       CASE WHEN q THEN 'both' ELSE 'neither' END AS found_in
+FROM outcomes WHERE (q AND in_silver) OR (NOT q AND NOT in_silver)
+"""
+
+DUPLICATE_ID_FLAGS_SQL = f"""WITH {BRONZE_CTE_SQL}
+SELECT source_file, line_no, nid AS shipment_id, count(*) OVER (PARTITION BY nid) > 1 AS is_duplicate
+FROM normal
+"""
+
+SURPLUS_DUPLICATE_ROWS_SQL = f"""WITH {BRONZE_CTE_SQL},
+firsts AS (SELECT nid, source_file AS first_file, line_no AS first_line FROM flags WHERE rn = 1)
+SELECT f.source_file, f.line_no, f.nid AS shipment_id, CAST(f.rn AS INTEGER) AS rank,
+       s.first_file, s.first_line
+FROM flags f JOIN firsts s ON f.nid IS NOT DISTINCT FROM s.nid WHERE f.rn > 1
+"""
