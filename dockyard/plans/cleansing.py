@@ -203,13 +203,13 @@ SELECT shipment_id, shipment_date, delivery_date, status, status_reason, origin,
        carrier, shipping_cost, shipment_date AS created_at, delivery_date AS updated_at FROM silver
 """
 
-_OUTCOMES_SQL = """
+OUTCOMES_CTE_SQL = """
 outcomes AS (SELECT f.*, (f.missing_date OR NOT f.valid_id OR f.rn > 1) AS q,
                     s.line_no IS NOT NULL AS in_silver
              FROM flags f LEFT JOIN silver s USING (source_file, line_no))
 """
 
-LAYER_ROW_COUNTS_SQL = f"""WITH {BRONZE_CTE_SQL}, {_OUTCOMES_SQL}
+LAYER_ROW_COUNTS_SQL = f"""WITH {BRONZE_CTE_SQL}, {OUTCOMES_CTE_SQL}
 SELECT 'bronze' AS layer, count(*) AS rows FROM outcomes
 UNION ALL SELECT 'staging', count(*) FROM staging
 UNION ALL SELECT 'silver', count(*) FILTER (WHERE in_silver) FROM outcomes
@@ -218,7 +218,7 @@ UNION ALL SELECT 'in_both', count(*) FILTER (WHERE q AND in_silver) FROM outcome
 UNION ALL SELECT 'in_neither', count(*) FILTER (WHERE NOT q AND NOT in_silver) FROM outcomes
 """
 
-ROWS_IN_BOTH_OR_NEITHER_SQL = f"""WITH {BRONZE_CTE_SQL}, {_OUTCOMES_SQL}
+ROWS_IN_BOTH_OR_NEITHER_SQL = f"""WITH {BRONZE_CTE_SQL}, {OUTCOMES_CTE_SQL}
 SELECT source_file, line_no, nid AS shipment_id, status,
        CASE WHEN q THEN 'both' ELSE 'neither' END AS found_in
 FROM outcomes WHERE (q AND in_silver) OR (NOT q AND NOT in_silver)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockyard.operators import cleanse, linkage, monitoring, profiling
-from dockyard.plans.cleansing import bronze_of
+from dockyard.plans.cleansing import OUTCOMES_CTE_SQL, BRONZE_CTE_SQL, bronze_of
+from dockyard.plans.sql_text import rate_sql
 from dockyard.session import fresh_dir
 from dockyard.sources import tables
 
@@ -87,3 +88,172 @@ def open_shipment_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_linkage_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.record_linkage_components(bronze_of(spark, data_dir))
+
+
+# DuckDB reference SQL over the same tables, each stating what its job returns.
+
+_DEFECTS_CTE_SQL = f"""{BRONZE_CTE_SQL},
+defects AS (SELECT *,
+  shipment_id IS NULL AS id_missing,
+  coalesce(shipment_id <> nid, false) AS id_repaired,
+  NOT valid_id AS id_invalid,
+  coalesce(delivery_date IN ('NULL', 'UNKNOWN', ''), false) AS date_sentinel,
+  coalesce(delivery_date NOT IN ('NULL', 'UNKNOWN', '')
+           AND NOT regexp_full_match(delivery_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'), false) AS date_non_iso,
+  coalesce(trim(status, ' ') <> upper(trim(status, ' ')), false) AS status_not_upper,
+  NOT coalesce(code IN ('FAILED', 'DELIVERED', 'PENDING', 'CANCELLED', 'RETURNED', 'IN_TRANSIT'), false)
+    AS status_unknown,
+  coalesce(shipment_id <> trim(shipment_id, ' ') OR delivery_date <> trim(delivery_date, ' ')
+           OR status <> trim(status, ' ') OR failure_reason <> trim(failure_reason, ' ')
+           OR carrier <> trim(carrier, ' ') OR origin <> trim(origin, ' ')
+           OR destination <> trim(destination, ' '), false) AS padded_text,
+  shipping_cost IS NULL AS cost_missing
+FROM flags)
+"""
+_DEFECT_NAMES = ["id_missing", "id_repaired", "id_invalid", "date_sentinel", "date_non_iso",
+                 "status_not_upper", "status_unknown", "padded_text", "cost_missing"]
+
+DEFECT_PROFILE_SQL = f"WITH {_DEFECTS_CTE_SQL} " + " UNION ALL ".join(
+    f"SELECT '{d}' AS defect, count(*) FILTER (WHERE {d}) AS rows FROM defects" for d in _DEFECT_NAMES)
+
+RECURRING_DEFECTS_SQL = f"""WITH {_DEFECTS_CTE_SQL},
+g AS (SELECT trim(carrier, ' ') AS carrier, CAST(year(shipment_date) AS INTEGER) AS year,
+             CAST(month(shipment_date) AS INTEGER) AS month, count(*) AS total,
+             {", ".join(f"count(*) FILTER (WHERE {d}) AS {d}" for d in _DEFECT_NAMES)}
+      FROM defects GROUP BY ALL),
+l AS (UNPIVOT g ON {", ".join(_DEFECT_NAMES)} INTO NAME defect VALUE rows)
+SELECT carrier, year, month, defect, rows, {rate_sql("rows", "total")} AS share FROM l WHERE rows > 0
+"""
+
+STATUS_SPELLINGS_SQL = f"""WITH {BRONZE_CTE_SQL},
+s AS (SELECT status, count(*) AS rows FROM bronze GROUP BY status)
+SELECT status, rows,
+       CASE upper(status) WHEN 'FAILED' THEN 'Failed' WHEN 'DELIVERED' THEN 'Delivered'
+            WHEN 'PENDING' THEN 'Pending' WHEN 'CANCELLED' THEN 'Cancelled'
+            WHEN 'RETURNED' THEN 'Returned' WHEN 'IN_TRANSIT' THEN 'In Transit' ELSE status END AS label,
+       coalesce(upper(status) IN ('FAILED', 'DELIVERED', 'PENDING', 'CANCELLED', 'RETURNED', 'IN_TRANSIT')
+                OR status IN ('Failed', 'Delivered', 'Pending', 'Cancelled', 'Returned', 'In Transit'),
+                false) AS kept
+FROM s
+"""
+
+TEXT_VALUE_VARIANTS_SQL = f"""WITH {BRONZE_CTE_SQL},
+v AS (SELECT 'carrier' AS field, carrier AS raw FROM bronze
+      UNION ALL SELECT 'origin', origin FROM bronze UNION ALL SELECT 'destination', destination FROM bronze)
+SELECT field, regexp_replace(lower(trim(raw, ' ')), ',\\s*', ', ', 'g') AS canonical,
+       count(DISTINCT raw) AS variants, count(*) AS rows
+FROM v WHERE raw IS NOT NULL GROUP BY ALL HAVING count(DISTINCT raw) > 1
+"""
+
+DELIVERY_DATE_FORMATS_SQL = f"""WITH {BRONZE_CTE_SQL},
+s AS (SELECT trim(carrier, ' ') AS carrier, delivery_date AS t,
+        CASE WHEN delivery_date IS NULL THEN 'null'
+             WHEN delivery_date IN ('NULL', 'UNKNOWN', '') THEN 'sentinel'
+             WHEN regexp_full_match(delivery_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN 'iso'
+             WHEN regexp_full_match(delivery_date, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}') THEN 'iso_slash'
+             WHEN regexp_full_match(delivery_date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN 'slash'
+             WHEN regexp_full_match(delivery_date, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}') THEN 'dash'
+             ELSE 'other' END AS shape
+      FROM bronze)
+SELECT carrier, shape, count(*) AS rows,
+       count(*) FILTER (WHERE shape IN ('slash', 'dash')
+                        AND TRY_CAST(t[1:2] AS INTEGER) <= 12 AND TRY_CAST(t[4:5] AS INTEGER) <= 12
+                        AND t[1:2] <> t[4:5]) AS ambiguous
+FROM s GROUP BY carrier, shape
+"""
+
+LATE_ARRIVALS_SQL = f"""WITH {BRONZE_CTE_SQL}
+SELECT source_file, line_no, nid AS shipment_id, shipment_date, landed_at,
+       CAST(CAST(landed_at AT TIME ZONE 'UTC' AS DATE) - shipment_date AS INTEGER) AS days_late
+FROM normal
+WHERE shipment_date IS NOT NULL
+  AND epoch(landed_at) > epoch(CAST(shipment_date AS TIMESTAMP)) + 7 * 86400
+"""
+
+STATUS_TRANSITIONS_SQL = f"""WITH {BRONZE_CTE_SQL},
+r AS (SELECT nid, code,
+             row_number() OVER (PARTITION BY nid ORDER BY landed_at, source_file, line_no) AS a,
+             row_number() OVER (PARTITION BY nid ORDER BY landed_at DESC, source_file DESC,
+                                line_no DESC) AS b
+      FROM normal WHERE nid IS NOT NULL AND code IS NOT NULL),
+p AS (SELECT max(code) FILTER (WHERE a = 1) AS first_status, max(code) FILTER (WHERE b = 1) AS last_status
+      FROM r GROUP BY nid)
+SELECT first_status, last_status, count(*) AS shipments, first_status <> last_status AS changed
+FROM p GROUP BY first_status, last_status
+"""
+
+OPEN_SNAPSHOT_CONFLICTS_SQL = f"""WITH {BRONZE_CTE_SQL},
+c AS (SELECT nid AS shipment_id,
+             count(*) FILTER (WHERE code IN ('PENDING', 'IN_TRANSIT')) AS open_rows,
+             count(*) FILTER (WHERE code IN ('DELIVERED', 'FAILED', 'RETURNED', 'CANCELLED')) AS closed_rows,
+             min(landed_at) FILTER (WHERE code IN ('DELIVERED', 'FAILED', 'RETURNED', 'CANCELLED'))
+               AS first_closed_at
+      FROM normal WHERE nid IS NOT NULL GROUP BY nid)
+SELECT c.*, s.status IN ('Pending', 'In Transit') AS kept_status_open
+FROM c LEFT JOIN staging s USING (shipment_id) WHERE open_rows > 0 AND closed_rows > 0
+"""
+
+OPEN_SHIPMENT_AGING_SQL = f"""WITH {BRONZE_CTE_SQL},
+closed AS (SELECT DISTINCT nid FROM normal
+           WHERE code IN ('DELIVERED', 'FAILED', 'RETURNED', 'CANCELLED') AND nid IS NOT NULL),
+o AS (SELECT status, DATE '2026-12-31' - shipment_date AS age FROM trusted_shipments t
+      WHERE status IN ('Pending', 'In Transit') AND shipment_date IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM closed c WHERE c.nid = t.shipment_id))
+SELECT status, CASE WHEN age <= 7 THEN '0-7' WHEN age <= 30 THEN '8-30' WHEN age <= 90 THEN '31-90'
+                    ELSE '91+' END AS age_bucket, count(*) AS shipments
+FROM o GROUP BY ALL
+"""
+
+QUARANTINE_VOLUME_DAILY_SQL = f"""WITH {BRONZE_CTE_SQL}, {OUTCOMES_CTE_SQL},
+d AS (SELECT CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS landed_day, count(*) AS bronze_rows,
+             count(*) FILTER (WHERE q) AS quarantined_rows FROM outcomes GROUP BY ALL)
+SELECT landed_day, bronze_rows, quarantined_rows,
+       {rate_sql("quarantined_rows", "bronze_rows")} AS quarantine_rate FROM d
+"""
+
+QUARANTINE_SPIKE_ALERTS_SQL = f"""WITH {BRONZE_CTE_SQL}, {OUTCOMES_CTE_SQL},
+d AS (SELECT CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS landed_day,
+             CAST({rate_sql("count(*) FILTER (WHERE q)", "count(*)")} AS DOUBLE) AS rate
+      FROM outcomes GROUP BY ALL),
+b AS (SELECT a.landed_day, a.rate, count(p.rate) AS n, avg(p.rate) AS baseline_mean,
+             stddev_pop(p.rate) AS baseline_sd
+      FROM d a JOIN d p ON p.landed_day BETWEEN a.landed_day - 28 AND a.landed_day - 1
+      GROUP BY a.landed_day, a.rate)
+SELECT landed_day, rate AS quarantine_rate, baseline_mean, baseline_sd FROM b
+WHERE n >= 7 AND rate > baseline_mean + 3 * baseline_sd
+"""
+
+SILVER_YIELD_BY_FILE_SQL = f"""WITH {BRONZE_CTE_SQL}, {OUTCOMES_CTE_SQL},
+g AS (SELECT source_file, count(*) AS bronze_rows, count(*) FILTER (WHERE in_silver) AS silver_rows,
+             count(*) FILTER (WHERE q) AS quarantined_rows FROM outcomes GROUP BY source_file)
+SELECT *, {rate_sql("silver_rows", "bronze_rows")} AS yield_percent FROM g
+"""
+
+_FILE_STATS_SQL = """
+fstats AS (SELECT source_file, count(*) AS data_lines, count(*) FILTER (WHERE ok) AS records,
+                  count(*) FILTER (WHERE NOT ok) AS malformed_lines
+           FROM shaped GROUP BY source_file),
+flanded AS (SELECT source_file, max(landed_at) AS last_landed_at FROM shipment_feed GROUP BY source_file)
+"""
+
+FILE_MANIFEST_RECONCILIATION_SQL = f"""WITH {BRONZE_CTE_SQL}, {_FILE_STATS_SQL},
+j AS (SELECT coalesce(m.source_file, l.source_file) AS source_file, m.declared_rows,
+             coalesce(s.data_lines, 0) AS arrived_lines, coalesce(s.malformed_lines, 0) AS malformed_lines,
+             m.source_file IS NOT NULL AS in_manifest, l.source_file IS NOT NULL AS in_feed
+      FROM landed_files m FULL JOIN flanded l ON m.source_file = l.source_file
+      LEFT JOIN fstats s ON s.source_file = coalesce(m.source_file, l.source_file)),
+i AS (SELECT *, CASE WHEN NOT in_feed THEN 'unlisted_data'
+                     WHEN NOT in_manifest OR declared_rows IS NULL THEN 'undeclared'
+                     WHEN declared_rows > arrived_lines THEN 'missing_lines'
+                     WHEN declared_rows < arrived_lines THEN 'extra_lines' END AS issue FROM j)
+SELECT source_file, declared_rows, arrived_lines, malformed_lines, issue FROM i WHERE issue IS NOT NULL
+"""
+
+PENDING_FILE_LOADS_SQL = f"""WITH {BRONZE_CTE_SQL}, {_FILE_STATS_SQL}
+SELECT coalesce(m.source_file, l.source_file) AS source_file,
+       coalesce(m.arrived_at, l.last_landed_at) AS arrived_at,
+       coalesce(s.data_lines, 0) AS data_lines, coalesce(s.records, 0) AS records
+FROM landed_files m FULL JOIN flanded l ON m.source_file = l.source_file
+LEFT JOIN fstats s ON s.source_file = coalesce(m.source_file, l.source_file)
+WHERE m.loaded_at IS NULL
+"""

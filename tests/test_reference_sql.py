@@ -53,20 +53,27 @@ def rows_key(rows):
     return sorted((tuple(norm(v) for v in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(sf001, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
+_CONNECTIONS: dict[str, duckdb.DuckDBPyConnection] = {}
 
 
+def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    if folder not in _CONNECTIONS:
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        for t in TABLES:
+            path = os.path.join(folder, f"{t}.parquet")
+            if os.path.exists(path):
+                con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+        _CONNECTIONS[folder] = con
+    return _CONNECTIONS[folder]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name,sql", cases())
-def test_job_matches_reference_sql(spark, sf001, duck, module, name, sql):
-    df = getattr(module, name)(spark, sf001)
+def test_job_matches_reference_sql(spark, data_root, folder, module, name, sql):
+    data_dir = os.path.join(data_root, folder)
+    duck = duck_for(data_dir)
+    df = getattr(module, name)(spark, data_dir)
     got = [tuple(r) for r in df.collect()]
     cursor = duck.execute(sql)
     expected_cols = [d[0] for d in cursor.description]
