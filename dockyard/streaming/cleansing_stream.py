@@ -1,32 +1,31 @@
 """Streaming cleansing: keep silver and quarantine current as landed lines arrive.
 
 The same rules as the batch cleansing apply, but rows of one id may arrive in
-any order, so each id keeps a little state (Spark's state store, checkpointed):
-the earliest row seen so far over all rows (the quarantine ranking) and the
-earliest lifecycle-complete row (the staging ranking). A custom stateful
-operator (``applyInPandasWithState``) turns each micro-batch of an id into
-events:
-
-- ``quarantine``: a row set aside, either at once (missing date, bad id, not
-  the earliest) or later, when an earlier-dated row of its id displaces it;
-- ``silver``: the id's kept row changed (valid ids only);
-- ``retract``: the previously kept row of that id stops counting.
-
-Events go to an exactly-once per-batch sink. The stored silver table is the
-latest ``silver`` event per id, the stored quarantine the distinct
-``quarantine`` rows, and live counts the signed sum of ``silver`` and
-``retract`` events, so all three equal the batch results once the whole feed
-has been read, whatever the batch sizes.
+any order and across micro-batches. Both rankings the rules need, the
+earliest row of an id over all rows (quarantine) and its earliest
+lifecycle-complete row (staging), are minima over the ordered row, and a
+minimum can be taken in parts: each micro-batch stores
+
+- ``row``: every parsed row of the batch (the bronze layer);
+- ``all_first`` / ``stage_first``: per id, the batch's earliest row and its
+  earliest lifecycle-complete row (a map-side combined aggregation, so a hot
+  id costs one partial row per task).
+
+Each batch goes to its own folder with overwrite, so a batch replayed after a
+restart replaces its own output (exactly once). Readers merge the stored
+partials with one more minimum per id: the stored silver is each valid id's
+earliest lifecycle-complete row, the stored quarantine every row that is
+flagged or is not its id's earliest row (joined on the unique row key, not
+on the id), and the live counts group the stored silver. A row kept earlier
+drops out of silver, and moves to quarantine, as soon as a batch holding an
+earlier-dated row of its id has been stored. All work is Spark built-ins;
+no per-id Python runs.
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from dockyard.functions.dates import parse_mixed_date
 from dockyard.functions.ids import is_valid_id, normalize_id
@@ -34,18 +33,23 @@ from dockyard.functions.text import map_status, needs_date_but_missing, passes_l
 from dockyard.operators.cleanse import SILVER_COLUMNS, to_money
 from dockyard.rules import DEFAULT_RULES, Rules
 from dockyard.sources.feed import parse_lines
-from dockyard.streaming import id_state
-from dockyard.streaming.sinks import batch_writer, latest_per_key, read_batches
+from dockyard.streaming.sinks import read_batches
 from dockyard.streaming.sinks import trigger_options as _trigger
 
 FEED_SCHEMA = "source_file string, line_no bigint, landed_at timestamp, line string"
+# Row order of both rankings: dated rows first, then shipment day, landing time, file, line.
 ORDER = ["sd_missing", "sd_days", "landed_us", "source_file", "line_no"]
-EVENT_FIELDS = id_state.EVENT_FIELDS
-EVENT_SCHEMA = "kind string, " + ", ".join(f"{n} {t}" for n, t in EVENT_FIELDS)
-STATE_SCHEMA = "all_first string, stage_first string"
-
-# Executors get the stateful step by value, so they need not import this package.
-cloudpickle.register_pickle_by_value(sys.modules[id_state.__name__])
+ROW_FIELDS = [
+    ("norm_id", "string"), ("source_file", "string"), ("line_no", "bigint"),
+    ("landed_us", "bigint"), ("sd_days", "int"), ("sd_missing", "boolean"),
+    ("delivery_date", "string"), ("status_code", "string"), ("status_label", "string"),
+    ("reason", "string"), ("origin", "string"), ("destination", "string"),
+    ("carrier", "string"), ("cost", "double"), ("stage_delivery", "string"),
+    ("missing_date", "boolean"), ("invalid_id", "boolean"), ("passes", "boolean"),
+]
+ROW_NAMES = [n for n, _ in ROW_FIELDS]
+EVENT_SCHEMA = "kind string, " + ", ".join(f"{n} {t}" for n, t in ROW_FIELDS)
+FIRST_KINDS = ("all_first", "stage_first")
 
 
 def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -63,7 +67,7 @@ def distinct_data_lines(lines: DataFrame, delay: str) -> DataFrame:
 
 
 def event_inputs(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per bronze row, the primitive values the stateful step needs (all built-ins)."""
+    """Per bronze row, the values both rankings and both outputs need (all built-ins)."""
     norm = normalize_id(F.col("shipment_id"), rules)
     label = map_status(F.col("status"), rules)
     return bronze.select(
@@ -87,15 +91,47 @@ def event_inputs(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def _ranked() -> Column:
+    """The row as a struct that sorts in ranking order (the id is the grouping key)."""
+    rest = [n for n in ROW_NAMES if n not in ORDER and n != "norm_id"]
+    return F.struct(*[F.col(n) for n in ORDER + rest])
+
+
+def _unpack(name: str) -> list[Column]:
+    return [F.col("norm_id")] + [F.col(f"{name}.{n}").alias(n) for n in ROW_NAMES if n != "norm_id"]
+
+
+def batch_events(rows: DataFrame) -> DataFrame:
+    """One micro-batch's events: its rows, and per id its earliest and earliest complete row."""
+    ranked = _ranked()
+    firsts = rows.groupBy("norm_id").agg(
+        F.min(ranked).alias("all_first"),
+        F.min(F.when(F.col("passes"), ranked)).alias("stage_first"))
+    out = rows.select(F.lit("row").alias("kind"), *ROW_NAMES)
+    for kind in FIRST_KINDS:
+        out = out.unionByName(firsts.where(F.col(kind).isNotNull())
+                              .select(F.lit(kind).alias("kind"), *_unpack(kind)))
+    return out
+
+
+def events_writer(path: str):
+    """foreachBatch function storing a batch's events under ``path/batch=<id>`` (overwrite)."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            batch_events(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        finally:
+            batch.unpersist()
+    return write
+
+
 def start_cleansing_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                            rules: Rules = DEFAULT_RULES, delay: str = "7 days",
                            max_files_per_trigger: int | None = None, available_now: bool = False):
     """Start the stream; returns the running query (events under ``out_dir/events``)."""
     lines = distinct_data_lines(feed_stream(spark, source, max_files_per_trigger), delay)
     inputs = event_inputs(parse_lines(lines), rules)
-    events = inputs.groupBy("norm_id").applyInPandasWithState(
-        id_state.cleansing_step, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return (events.writeStream.foreachBatch(batch_writer(f"{out_dir}/events"))
+    return (inputs.writeStream.foreachBatch(events_writer(f"{out_dir}/events"))
             .option("checkpointLocation", checkpoint).outputMode("append")
             .trigger(**_trigger(available_now)).start())
 
@@ -104,23 +140,36 @@ def stored_events(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, f"{out_dir}/events", EVENT_SCHEMA)
 
 
+def current_firsts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per id, the earliest row and earliest lifecycle-complete row over all stored batches."""
+    events = stored_events(spark, out_dir).where(F.col("kind").isin(*FIRST_KINDS))
+    ranked = _ranked()
+    return events.groupBy("norm_id").agg(
+        *[F.min(F.when(F.col("kind") == kind, ranked)).alias(kind) for kind in FIRST_KINDS])
+
+
 def stored_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantine dataset kept by the stream, with the landing file and line of each row."""
-    events = stored_events(spark, out_dir).where(F.col("kind") == "quarantine")
-    # A row may be set aside twice (on arrival and when displaced); both events are equal.
-    return events.select(
+    rows = stored_events(spark, out_dir).where(F.col("kind") == "row")
+    first_keys = current_firsts(spark, out_dir).select(
+        F.col("all_first.source_file").alias("source_file"),
+        F.col("all_first.line_no").alias("line_no"), F.lit(True).alias("_first"))
+    held = rows.join(first_keys, ["source_file", "line_no"], "left").where(
+        F.col("missing_date") | F.col("invalid_id") | F.col("_first").isNull())
+    return held.select(
         "source_file", "line_no", F.col("norm_id").alias("shipment_id"),
         F.date_from_unix_date("sd_days").alias("shipment_date"), "delivery_date",
         F.col("status_code").alias("status"), F.col("reason").alias("failure_reason"),
-        "origin", "destination", "carrier", F.col("cost").alias("shipping_cost")).distinct()
+        "origin", "destination", "carrier", F.col("cost").alias("shipping_cost")
+    ).distinct()  # a copy that arrived after the watermark is stored twice; copies are equal
 
 
 def stored_silver(spark: SparkSession, out_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The silver table kept by the stream: each id's latest kept row, by silver rules."""
-    events = stored_events(spark, out_dir).where(F.col("kind") == "silver")
-    latest = latest_per_key(events.drop("kind"), ["norm_id"], ["batch"])
+    """The silver table kept by the stream: each valid id's earliest lifecycle-complete row."""
+    kept = current_firsts(spark, out_dir).where(
+        F.col("stage_first").isNotNull() & ~F.col("stage_first.invalid_id")).select(*_unpack("stage_first"))
     delivery = parse_mixed_date(F.col("stage_delivery"))
-    return latest.select(
+    return kept.select(
         F.col("norm_id").alias("shipment_id"),
         F.date_from_unix_date("sd_days").alias("shipment_date"),
         delivery.alias("delivery_date"),
@@ -134,14 +183,8 @@ def stored_silver(spark: SparkSession, out_dir: str, rules: Rules = DEFAULT_RULE
 
 def stored_carrier_status_counts(spark: SparkSession, out_dir: str,
                                  rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Live silver counts per carrier and status: signed sums of kept-row changes."""
-    events = stored_events(spark, out_dir).where(F.col("kind").isin("silver", "retract"))
-    sign = F.when(F.col("kind") == "silver", F.lit(1)).otherwise(F.lit(-1))
-    money = to_money(F.col("cost"), rules)
-    sums = events.groupBy(F.col("carrier"), F.col("status_label").alias("status")).agg(
-        F.sum(sign).cast("long").alias("shipments"),
-        F.sum(F.when(money.isNotNull(), sign)).alias("_priced"),
-        F.sum(money * sign).cast("decimal(17,2)").alias("_cost"))
-    return sums.where(F.col("shipments") > 0).select(
-        "carrier", "status", "shipments",
-        F.when(F.col("_priced") > 0, F.col("_cost")).alias("cost"))
+    """Live silver counts per carrier and status over the batches stored so far."""
+    silver = stored_silver(spark, out_dir, rules)
+    return silver.groupBy("carrier", "status").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.sum("shipping_cost").cast("decimal(17,2)").alias("cost"))
