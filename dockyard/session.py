@@ -44,8 +44,8 @@ def work_root(spark: SparkSession) -> str:
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        # The setting is fixed once the session runs; the context's folder is what jobs use.
         current = tempfile.mkdtemp(prefix="dockyard-work-")
-        spark.conf.set(CHECKPOINT_CONF, current)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(current)
     return current
