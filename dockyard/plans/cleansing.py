@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dockyard.operators import cleanse
 from dockyard.rules import DEFAULT_RULES, Rules
 from dockyard.session import fresh_dir
+from dockyard.sources import csv_files
 from dockyard.sources import feed as feedmod
 from dockyard.sources import tables
 from dockyard.sources.sinks import write_parquet
@@ -25,11 +26,25 @@ def run_cleansing(spark: SparkSession, feed_path: str, silver_path: str, quarant
     so both outputs read a stored table instead of re-parsing, and a lost
     executor only costs its own partitions. Earlier outputs are replaced.
     """
+    return cleanse_bronze(spark, feedmod.bronze(spark.read.parquet(feed_path)), silver_path,
+                          quarantine_path, rules, bronze_path)
+
+
+def run_cleansing_from_csv(spark: SparkSession, csv_path: str, silver_path: str, quarantine_path: str,
+                           rules: Rules = DEFAULT_RULES, bronze_path: str | None = None) -> dict[str, str]:
+    """The same run for header CSV files under ``csv_path`` instead of a landing table."""
+    return cleanse_bronze(spark, csv_files.bronze_from_csv(spark, csv_path), silver_path,
+                          quarantine_path, rules, bronze_path)
+
+
+def cleanse_bronze(spark: SparkSession, bronze: DataFrame, silver_path: str, quarantine_path: str,
+                   rules: Rules = DEFAULT_RULES, bronze_path: str | None = None) -> dict[str, str]:
+    """Stores bronze, then quarantine and silver computed from the stored bronze."""
     bronze_path = bronze_path or silver_path.rstrip("/") + "_bronze"
-    write_parquet(feedmod.bronze(spark.read.parquet(feed_path)), bronze_path)
-    bronze = spark.read.parquet(bronze_path)
-    write_parquet(cleanse.quarantine(bronze, rules), quarantine_path)
-    write_parquet(cleanse.silver(bronze, rules), silver_path)
+    write_parquet(bronze, bronze_path)
+    stored = spark.read.parquet(bronze_path)
+    write_parquet(cleanse.quarantine(stored, rules), quarantine_path)
+    write_parquet(cleanse.silver(stored, rules), silver_path)
     return {"bronze": bronze_path, "silver": silver_path, "quarantine": quarantine_path}
 
 

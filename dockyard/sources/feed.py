@@ -35,6 +35,7 @@ def data_lines(feed: DataFrame) -> DataFrame:
 
 
 def _typed(fields: Column) -> list[Column]:
+    """Bronze types of the nine fields: ISO shipment date, numeric cost, the rest text."""
     values = {name: csv_line.unquote(F.get(fields, i)) for i, name in enumerate(FEED_FIELDS)}
     out = []
     for name in FEED_FIELDS:
@@ -68,7 +69,12 @@ def bronze(feed: DataFrame) -> DataFrame:
 
 def malformed_lines(feed: DataFrame) -> DataFrame:
     """Data lines that do not split into nine fields or end in an open quote."""
-    split = data_lines(feed).select(*LANDING_COLUMNS, "line",
+    return malformed_of(data_lines(feed))
+
+
+def malformed_of(lines: DataFrame) -> DataFrame:
+    """The lines of a de-duplicated line set that are not nine-field records."""
+    split = lines.select(*LANDING_COLUMNS, "line",
                                     csv_line.raw_fields(F.col("line")).alias("_fields"))
     bad = F.struct(*[F.col(c) for c in LANDING_COLUMNS], F.col("line"),
                    csv_line.field_count(F.col("_fields")).cast("int").alias("field_count"))
