@@ -9,7 +9,7 @@ rebuilds only the fact rows that can have changed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockyard.functions.dates import parse_mixed_date
@@ -50,14 +50,41 @@ def latest_per_id(candidates: DataFrame) -> DataFrame:
     return latest.select("shipment_id", *[F.col(f"_w.{c}").alias(c) for c in payload])
 
 
-def merge_trusted(trusted: DataFrame, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The merged trusted table: winners replace or add rows; other rows stay as they were."""
-    winners = latest_per_id(upsert_candidates(bronze, rules)).select(*SILVER_COLUMNS)
+def upsert_winners(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per id, the trusted row its latest fit arrival makes."""
+    return latest_per_id(upsert_candidates(bronze, rules)).select(*SILVER_COLUMNS)
+
+
+def apply_winners(trusted: DataFrame, winners: DataFrame) -> DataFrame:
+    """Winners replace the rows of their ids or are added; other rows stay as they were."""
     untouched = trusted.select(*SILVER_COLUMNS).join(
         winners.select("shipment_id"), "shipment_id", "left_anti")
     return untouched.unionByName(winners)
 
 
+def merge_trusted(trusted: DataFrame, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The merged trusted table: winners replace or add rows; other rows stay as they were."""
+    return apply_winners(trusted, upsert_winners(bronze, rules))
+
+
+def shipment_month(shipment_date: Column) -> Column:
+    """The part a trusted row is kept in: its shipment month, or ``none`` without a date."""
+    return F.coalesce(F.date_format(shipment_date, "yyyy-MM"), F.lit("none"))
+
+
+def touched_months(trusted: DataFrame, winners: DataFrame) -> DataFrame:
+    """Months a merge changes: those the winners enter and those their old rows leave.
+
+    Only the id and date columns of the trusted table are read, and the ids
+    are matched with a semi join; the result has one row per month.
+    """
+    leaving = trusted.select("shipment_id", "shipment_date").join(
+        winners.select("shipment_id"), "shipment_id", "left_semi")
+    return (winners.select(shipment_month(F.col("shipment_date")).alias("month"))
+            .unionByName(leaving.select(shipment_month(F.col("shipment_date")).alias("month")))
+            .distinct())
+
+
 def changed_ids(previous: DataFrame, merged: DataFrame) -> DataFrame:
     """Ids whose merged row is new or differs from the previous row in any column."""
     old = previous.select(*SILVER_COLUMNS).withColumn("_h", F.hash(*SILVER_COLUMNS))

@@ -42,9 +42,23 @@ def load_quarantine_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_trusted(store: TableStore, bronze: DataFrame) -> DataFrame:
-    """Merge bronze into the stored trusted table and publish the result atomically."""
-    merged = upsert.merge_trusted(store.read(TRUSTED), bronze)
-    return store.replace(TRUSTED, merged)
+    """Merge bronze into the stored trusted table and publish the result atomically.
+
+    The table is kept in shipment-month parts. A merge rewrites only the
+    months its winners enter or leave (new arrivals cluster in recent
+    months) and carries every other month's folder into the new version; the
+    first merge of a table not yet kept in parts writes all months. Returns
+    the whole merged table.
+    """
+    current = store.read(TRUSTED)
+    winners = upsert.upsert_winners(bronze)
+    month = upsert.shipment_month(F.col("shipment_date"))
+    if store.part_folders(TRUSTED) is None:
+        return store.replace_parts(TRUSTED, upsert.apply_winners(current, winners), month, None)
+    # One row per month changed: a few hundred values at most, even over decades.
+    months = sorted(r["month"] for r in upsert.touched_months(current, winners).collect())
+    affected = store.read_parts(TRUSTED, months, current)
+    return store.replace_parts(TRUSTED, upsert.apply_winners(affected, winners), month, months)
 
 
 def trusted_store(spark: SparkSession, data_dir: str) -> TableStore:

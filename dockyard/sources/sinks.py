@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _COMMITS = "_commits"
 _MANIFEST = "_manifest"
+_PART = "part"
 
 
 def write_parquet(df: DataFrame, path: str) -> str:
@@ -51,13 +52,20 @@ def _create_marker(spark: SparkSession, path: str, text: str) -> bool:
     return True
 
 
-def _read_marker(spark: SparkSession, path: str) -> str:
+def _read_marker(spark: SparkSession, path: str) -> list[str]:
+    """The lines of a small file."""
     fs, jpath = _fs(spark, path)
     stream = fs.open(jpath)
     reader = spark.sparkContext._jvm.java.io.BufferedReader(
         spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    lines = []
     try:
-        return reader.readLine() or ""
+        line = reader.readLine()
+        while line is not None:
+            if line:
+                lines.append(line)
+            line = reader.readLine()
+        return lines
     finally:
         reader.close()
 
@@ -70,6 +78,11 @@ class TableStore:
     old version or the new one, never a mix, and a run that stops before the
     marker leaves the table unchanged. A table may also start from an
     external Parquet path (version 0) without copying it.
+
+    A table may instead be kept in parts (one folder per value of a part
+    expression, such as a month). A version then lists its part folders, and
+    ``replace_parts`` writes only the parts that change while the new version
+    keeps pointing at the folders of all other parts.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -83,27 +96,76 @@ class TableStore:
         return sorted(int(c) for c in _children(self.spark, f"{self._table(name)}/{_COMMITS}")
                       if c.isdigit())
 
-    def current_path(self, name: str) -> str | None:
+    def current_paths(self, name: str) -> list[str] | None:
+        """The folders of the current version (one, or one per part); None before any commit."""
         commits = self._commits(name)
         if not commits:
             return None
         return _read_marker(self.spark, f"{self._table(name)}/{_COMMITS}/{commits[-1]:010d}")
 
+    def current_path(self, name: str) -> str | None:
+        paths = self.current_paths(name)
+        return paths[0] if paths else None
+
     def exists(self, name: str) -> bool:
-        return self.current_path(name) is not None
+        return self.current_paths(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        path = self.current_path(name)
-        if path is None:
+        paths = self.current_paths(name)
+        if paths is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*paths)
+
+    def part_folders(self, name: str) -> dict[str, str] | None:
+        """Part value to folder, when the current version is kept in parts; else None."""
+        paths = self.current_paths(name) or []
+        parts = {}
+        for path in paths:
+            leaf = path.rstrip("/").rsplit("/", 1)[-1]
+            if not leaf.startswith(_PART + "="):
+                return None
+            parts[leaf[len(_PART) + 1:]] = path
+        return parts if paths else None
+
+    def read_parts(self, name: str, values: list[str], like: DataFrame) -> DataFrame:
+        """Rows of the named parts only (an empty frame shaped like ``like`` when none exist)."""
+        folders = self.part_folders(name) or {}
+        paths = [folders[v] for v in values if v in folders]
+        if not paths:
+            return like.limit(0)
+        return self.spark.read.parquet(*paths)
+
+    def replace_parts(self, name: str, rows: DataFrame, part: Column,
+                      values: list[str] | None) -> DataFrame:
+        """Publish a version where the parts in ``values`` (all parts when None) hold ``rows``.
+
+        ``part`` gives each row's part value (text, never NULL); every value
+        of ``rows`` must be among ``values``. Only these parts are written;
+        the folders of other parts are carried over into the new version.
+        """
+        commits = self._commits(name)
+        version = (commits[-1] + 1) if commits else 0
+        base = f"{self._table(name)}/v{version:010d}"
+        rows.withColumn(_PART, part).write.mode("overwrite").partitionBy(_PART).parquet(base)
+        written = [f"{base}/{c}" for c in sorted(_children(self.spark, base)) if c.startswith(_PART + "=")]
+        kept = []
+        if values is not None:
+            replaced = set(values)
+            kept = [path for value, path in sorted((self.part_folders(name) or {}).items())
+                    if value not in replaced]
+        self.publish_paths(name, kept + written)
+        return self.read(name)
 
     def publish(self, name: str, path: str) -> int:
         """Make an existing Parquet folder the current version; returns the version."""
+        return self.publish_paths(name, [path])
+
+    def publish_paths(self, name: str, paths: list[str]) -> int:
+        """Make the listed Parquet folders, together, the current version."""
         commits = self._commits(name)
         version = (commits[-1] + 1) if commits else 0
         marker = f"{self._table(name)}/{_COMMITS}/{version:010d}"
-        if not _create_marker(self.spark, marker, path):
+        if not _create_marker(self.spark, marker, "\n".join(paths)):
             raise RuntimeError(f"concurrent commit on table {name}")
         return version
 

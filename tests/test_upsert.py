@@ -54,3 +54,26 @@ def test_refresh_equals_full_rebuild(spark, sf001):
     assert same(refreshed, full["fact_shipments"])
     for name in ("dim_carrier", "dim_status", "dim_status_reason", "dim_location"):
         assert same(store.read(name), full[name])
+
+
+def test_upsert_rewrites_only_touched_months(spark, sf001):
+    from tests.conftest import csv_record, feed_frame
+    store = TableStore(spark, tempfile.mkdtemp(prefix="wh-"))
+    store.ensure(TRUSTED, tables.table_path(sf001, tables.TRUSTED))
+    first = upsert_trusted(store, feedmod.bronze(tables.feed(spark, sf001)))
+    folders = store.part_folders(TRUSTED)
+    assert folders and len(folders) > 2
+    moved = first.where("shipment_date >= DATE'2026-02-01' AND shipment_date < DATE'2026-03-01'").orderBy(
+        "shipment_id").first()["shipment_id"]
+    # One id moves from February to March, one new id lands in March.
+    lines = [csv_record(moved, "2026-03-02", "2026-03-05", "DELIVERED"),
+             csv_record("S99999999", "2026-03-03", None, "PENDING")]
+    later = feedmod.bronze(feed_frame(spark, lines))
+    merged = upsert_trusted(store, later)
+    assert same(merged, upsert.apply_winners(first, upsert.upsert_winners(later)))
+    after = store.part_folders(TRUSTED)
+    changed = {m for m in after if after[m] != folders.get(m)}
+    assert changed == {"2026-02", "2026-03"}
+    assert set(after) == set(folders)
+    row = merged.where(f"shipment_id = '{moved}'").first()
+    assert str(row["shipment_date"]) == "2026-03-02" and row["status"] == "Delivered"
