@@ -29,3 +29,15 @@ def rate_percent(part: Column, total: Column) -> Column:
 def money_rate_percent(part: Column, total: Column) -> Column:
     """Percentage of two non-negative two-place amounts, computed in cents."""
     return _rate_from_integers((part * 100).cast(_WHOLE), (total * 100).cast(_WHOLE))
+
+
+def money_mean(total: Column, count: Column) -> Column:
+    """Mean of two-place amounts from their sum and count, exact, rounded half away
+    from zero to cents, as ``decimal(38,2)``; NULL when the count is 0."""
+    cents = (total * 100).cast(_WHOLE)
+    n = count.cast(_WHOLE)
+    numerator = F.abs(cents) * 2 + n
+    denominator = n * 2
+    whole = ((numerator - F.pmod(numerator, denominator)) / denominator).cast(_WHOLE)
+    signed = F.when(cents < 0, -whole).otherwise(whole)
+    return F.when(n > 0, (signed / F.lit(100)).cast(RATE_TYPE))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockyard.functions import dates
-from dockyard.functions.rates import money_rate_percent, rate_percent
+from dockyard.functions.rates import money_mean, money_rate_percent, rate_percent
 from dockyard.functions.text import base_reason, has_note
 from dockyard.operators.marts import count_where, sum_where
 from dockyard.rules import DEFAULT_RULES, Rules
@@ -155,6 +155,28 @@ def delivery_lead_time_by_carrier(trusted: DataFrame, rules: Rules = DEFAULT_RUL
         F.avg("lead_days").cast("double").alias("avg_days"))
 
 
+def carrier_scorecard(trusted: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per carrier and shipment month: volume, failures, deliveries, failure rate,
+    average lead time of deliveries, total cost and cost per priced shipment (to the cent).
+
+    One grouped aggregation; the lead time counts only delivered shipments
+    with both dates, the cost average only priced shipments.
+    """
+    dated = trusted.where(F.col("shipment_date").isNotNull())
+    lead = F.when(_delivered(rules) & F.col("delivery_date").isNotNull(),
+                  F.datediff("delivery_date", "shipment_date"))
+    card = dated.groupBy("carrier", *_year_month()).agg(
+        *failure_measures(rules),
+        count_where(_delivered(rules)).alias("delivered_shipments"),
+        F.avg(lead).cast("double").alias("avg_lead_days"),
+        F.sum("shipping_cost").alias("total_cost"),
+        F.count("shipping_cost").alias("_priced"))
+    card = card.withColumn("cost_per_shipment", money_mean(F.col("total_cost"), F.col("_priced")))
+    return with_failure_rate(card).select(
+        "carrier", "year", "month", "total_shipments", "failed_shipments", "failure_rate",
+        "delivered_shipments", "avg_lead_days", "total_cost", "cost_per_shipment")
+
+
 def _deliveries(trusted: DataFrame, rules: Rules) -> DataFrame:
     rows = trusted.where(_delivered(rules) & F.col("shipment_date").isNotNull()
                          & F.col("delivery_date").isNotNull())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dockyard.operators import reports
-from dockyard.plans.sql_text import money_rate_sql, rate_sql
+from dockyard.plans.sql_text import money_mean_sql, money_rate_sql, rate_sql
 from dockyard.sources import tables
 
 
@@ -53,6 +53,10 @@ def delivery_lead_time_by_carrier(spark: SparkSession, data_dir: str) -> DataFra
     return reports.delivery_lead_time_by_carrier(tables.trusted(spark, data_dir))
 
 
+def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.carrier_scorecard(tables.trusted(spark, data_dir))
+
+
 def lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.lead_time_quantiles(tables.trusted(spark, data_dir))
 
@@ -192,6 +196,20 @@ FROM (SELECT carrier, delivery_date - shipment_date AS d FROM trusted_shipments
 GROUP BY carrier
 """
 
+CARRIER_SCORECARD_SQL = f"""
+SELECT carrier, year, month, total_shipments, failed_shipments, {_RATE} AS failure_rate,
+       delivered_shipments, avg_lead_days, total_cost, cost_per_shipment
+FROM (SELECT carrier, year(shipment_date) AS year, month(shipment_date) AS month,
+             count(*) AS total_shipments, count(*) FILTER (WHERE {_FAILED}) AS failed_shipments,
+             count(*) FILTER (WHERE {_DELIVERED}) AS delivered_shipments,
+             avg(CASE WHEN {_DELIVERED} AND delivery_date IS NOT NULL
+                      THEN delivery_date - shipment_date END) AS avg_lead_days,
+             sum(shipping_cost) AS total_cost,
+             {money_mean_sql("sum(shipping_cost)", "count(shipping_cost)")} AS cost_per_shipment
+      FROM trusted_shipments WHERE shipment_date IS NOT NULL
+      GROUP BY carrier, year(shipment_date), month(shipment_date))
+"""
+
 FAILURE_RATE_BY_LANE_SQL = _rates_by(
     "origin, destination", where="origin IS NOT NULL AND destination IS NOT NULL",
     group="origin AS o2") + " WHERE total_shipments >= 30"

@@ -12,3 +12,10 @@ def rate_sql(part: str, total: str) -> str:
 def money_rate_sql(part: str, total: str) -> str:
     """Like ``rate_sql`` for two-place amounts, computed in cents."""
     return rate_sql(f"CAST(({part}) * 100 AS HUGEINT)", f"CAST(({total}) * 100 AS HUGEINT)")
+
+
+def money_mean_sql(total: str, count: str) -> str:
+    """Mean of two-place amounts from sum and count, rounded half away from zero to cents."""
+    cents = f"CAST(({total}) * 100 AS HUGEINT)"
+    return (f"CASE WHEN ({count}) > 0 THEN CAST(sign({cents}) * ((2 * abs({cents}) + ({count}))"
+            f" // (2 * ({count}))) AS DECIMAL(38,0)) * 0.01 END")

@@ -159,3 +159,14 @@ def test_weekday_and_weeks(trusted, rows):
     weeks = as_map(reports.failures_by_week(trusted), ["iso_year", "iso_week"])
     iso = Counter(tuple(r["shipment_date"].isocalendar()[:2]) for r in rows if r["shipment_date"])
     assert {k: v["total_shipments"] for k, v in weeks.items()} == dict(iso)
+
+
+def test_money_mean_rounds_half_away_from_zero(spark):
+    from pyspark.sql import functions as F
+
+    from dockyard.functions.rates import money_mean
+    rows = [("4061.95", 32), ("-1.25", 2), ("1.25", 2), ("0.01", 3), ("5.00", 0), (None, 0)]
+    df = spark.createDataFrame(rows, "total string, n long").selectExpr(
+        "CAST(total AS DECIMAL(17,2)) AS total", "n")
+    got = [r[0] for r in df.select(money_mean(F.col("total"), F.col("n"))).collect()]
+    assert got == [Decimal("126.94"), Decimal("-0.63"), Decimal("0.63"), Decimal("0.00"), None, None]
