@@ -160,17 +160,42 @@ def both_or_neither(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def layer_counts(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Rows per layer plus rows in both outputs and in neither."""
-    names = ["bronze", "silver", "quarantine", "in_both", "in_neither"]
-    totals = bronze_outcomes(bronze, rules).agg(
-        F.count(F.lit(1)).alias("bronze"),
-        F.count_if("in_silver").alias("silver"),
-        F.count_if("quarantined").alias("quarantine"),
-        F.count_if(F.col("quarantined") & F.col("in_silver")).alias("in_both"),
-        F.count_if(~F.col("quarantined") & ~F.col("in_silver")).alias("in_neither"),
+    """Rows per layer plus rows in both outputs and in neither, in one pass over bronze.
+
+    Both rankings are minima over the same ordered row, so one aggregation
+    per id (combined map-side; a hot id costs one partial row per task) gives
+    its row count, earliest row and earliest lifecycle-complete row. Per id:
+    staging keeps the complete row; silver keeps it when the id is valid;
+    quarantine takes every row except a valid id's earliest row with its date
+    present; a silver row is also quarantined when it lacks that date or is
+    not the earliest; an earliest, dated row of a valid id that silver did not
+    keep is in neither.
+    """
+    labelled = prepare(bronze, rules).withColumns({
+        "_missing": needs_date_but_missing(status_code(F.col("status")), F.col("delivery_date"), rules),
+        "_passes": passes_lifecycle(map_status(F.col("status"), rules), F.col("delivery_date"), rules),
+    })
+    ranked = F.struct(*[F.col(c) for c in ORDER], F.col("_missing"))
+    per_id = labelled.groupBy(ID).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min(ranked).alias("_all"),
+        F.min(F.when(F.col("_passes"), ranked)).alias("_stage"))
+    valid = is_valid_id(F.col(ID), rules)
+    staged = F.col("_stage").isNotNull()
+    stage_is_first = F.coalesce(
+        F.col("_stage.source_file").eqNullSafe(F.col("_all.source_file"))
+        & F.col("_stage.line_no").eqNullSafe(F.col("_all.line_no")), F.lit(False))
+    clean_first = valid & ~F.col("_all._missing")
+    totals = per_id.agg(
+        F.sum("_rows").alias("bronze"),
+        F.count_if(staged).alias("staging"),
+        F.count_if(staged & valid).alias("silver"),
+        (F.sum("_rows") - F.count_if(clean_first)).alias("quarantine"),
+        F.count_if(staged & valid & (F.col("_stage._missing") | ~stage_is_first)).alias("in_both"),
+        F.count_if(clean_first & (~staged | ~stage_is_first)).alias("in_neither"),
     )
-    rows = totals.select(F.explode(F.array(*[
-        F.struct(F.lit(n).alias("layer"), F.col(n).cast("long").alias("rows")) for n in names
+    names = ["bronze", "staging", "silver", "quarantine", "in_both", "in_neither"]
+    return totals.select(F.explode(F.array(*[
+        F.struct(F.lit(n).alias("layer"), F.coalesce(F.col(n), F.lit(0)).cast("long").alias("rows"))
+        for n in names
     ])).alias("r")).select("r.layer", "r.rows")
-    staged = staging_rows(bronze, rules).agg(F.count(F.lit(1)).cast("long").alias("rows"))
-    return rows.unionByName(staged.select(F.lit("staging").alias("layer"), "rows"))
