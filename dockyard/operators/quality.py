@@ -69,6 +69,32 @@ def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column:
     return present.join(keys, F.col(column) == F.col("_parent_key"), "left_anti")
 
 
+def _long(wide: DataFrame) -> DataFrame:
+    """A one-row frame of ``r<rule_id>`` failure counts as (rule_id, failures) rows."""
+    return wide.unpivot([], wide.columns, "_rule", "failures").select(
+        F.substring("_rule", 2, 20).cast("long").alias("rule_id"),
+        F.col("failures").cast("long").alias("failures"))
+
+
+def _orphan_counts(child: DataFrame, rules: list[Rule], tables: dict[str, DataFrame]) -> DataFrame:
+    """Orphan counts of several relationships rules of one child table, in one pass over it.
+
+    Each parent's distinct keys are left-joined in turn (many-to-one, so no
+    row is multiplied); adaptive execution broadcasts a key set whose measured
+    size is small and otherwise shuffles. One aggregation counts all rules.
+    """
+    joined = child
+    counts = []
+    for rule in rules:
+        key, hit = f"_key{rule.rule_id}", f"_hit{rule.rule_id}"
+        keys = (tables[rule.to_model].select(F.col(rule.to_column).alias(key))
+                .where(F.col(key).isNotNull()).distinct().withColumn(hit, F.lit(True)))
+        joined = joined.join(keys, F.col(rule.column_name) == F.col(key), "left")
+        counts.append(count_where(F.col(rule.column_name).isNotNull() & F.col(hit).isNull())
+                      .alias(f"r{rule.rule_id}"))
+    return joined.agg(*counts)
+
+
 def _failures_by_rule(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
     parts: list[DataFrame] = []
     by_model: dict[str, list[Rule]] = {}
@@ -77,6 +103,7 @@ def _failures_by_rule(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFr
     for model, model_rules in by_model.items():
         df = tables[model]
         single_pass = []
+        relationships: list[Rule] = []
         for rule in model_rules:
             col = F.col(rule.column_name)
             if rule.test == "not_null":
@@ -89,17 +116,13 @@ def _failures_by_rule(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFr
                     F.count(F.lit(1)).alias("failures")).select(
                     F.lit(rule.rule_id).cast("long").alias("rule_id"), "failures"))
             elif rule.test == "relationships":
-                orphans = orphan_rows(df, rule.column_name, tables[rule.to_model], rule.to_column)
-                parts.append(orphans.agg(F.count(F.lit(1)).alias("failures")).select(
-                    F.lit(rule.rule_id).cast("long").alias("rule_id"), "failures"))
+                relationships.append(rule)
             else:
                 raise ValueError(f"unknown test {rule.test!r} in rule {rule.rule_id}")
         if single_pass:
-            wide = df.agg(*single_pass)
-            long = wide.unpivot([], wide.columns, "_rule", "failures").select(
-                F.substring("_rule", 2, 20).cast("long").alias("rule_id"),
-                F.col("failures").cast("long").alias("failures"))
-            parts.append(long)
+            parts.append(_long(df.agg(*single_pass)))
+        if relationships:
+            parts.append(_long(_orphan_counts(df, relationships, tables)))
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)

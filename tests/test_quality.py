@@ -53,3 +53,21 @@ def test_violation_listings(spark):
     assert [(r["rule_id"], r["value"], r["occurrences"]) for r in unique] == [(2, "1", 2)]
     orphans = sorted((r["shipment_id"], r["key_value"]) for r in quality.orphan_keys(defs, tables).collect())
     assert orphans == [(1, "99"), (2, "99")] or orphans == [("1", "99"), ("2", "99")]
+
+
+def test_several_relationships_of_one_table(spark):
+    child = spark.createDataFrame(
+        [(1, 10, 7), (2, 99, 7), (3, 10, 9), (4, None, None), (5, 98, 9)],
+        "id int, parent_id int, other_id int")
+    parent = spark.createDataFrame([(10,)], "parent_id int")
+    # Repeated and NULL parent keys must neither multiply child rows nor match anything.
+    other = spark.createDataFrame([(7,), (7,), (8,), (None,)], "other_id int")
+    defs = rules(spark, [
+        (1, "child", "parent_id", "relationships", "error", None, "parent", "parent_id"),
+        (2, "child", "other_id", "relationships", "warn", None, "other", "other_id"),
+        (3, "child", "id", "not_null", "error", None, None, None),
+    ])
+    tables = {"child": child, "parent": parent, "other": other}
+    report = {r["rule_id"]: r for r in quality.run_checks(defs, tables).collect()}
+    assert [report[i]["failures"] for i in (1, 2, 3)] == [2, 2, 0]
+    assert [report[i]["outcome"] for i in (1, 2, 3)] == ["error", "warn", "pass"]
