@@ -64,12 +64,13 @@ def rank_within_key(df: DataFrame, key: str, order: list[str], rank_col: str = "
     """
     counts = key_counts(df, key, "_n").where(F.col("_n") > hot_threshold).select(
         F.col(key).alias("_hot_key"))
+    window = Window.partitionBy(key).orderBy(*order_columns(order))
+    # One aggregation job decides; without a hot key every key is ranked by the window alone.
+    if counts.limit(1).count() == 0:
+        return df.withColumn(rank_col, F.row_number().over(window))
     marked = df.join(F.broadcast(counts), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
     cold = marked.where(F.col("_hot_key").isNull()).drop("_hot_key")
-    cold_ranked = cold.withColumn(
-        rank_col,
-        F.row_number().over(Window.partitionBy(key).orderBy(*order_columns(order))),
-    )
+    cold_ranked = cold.withColumn(rank_col, F.row_number().over(window))
     hot = marked.where(F.col("_hot_key").isNotNull()).drop("_hot_key")
     parts = split_partitions or df.sparkSession.sparkContext.defaultParallelism
     sorted_hot = hot.repartitionByRange(parts, key, *order).sortWithinPartitions(key, *order)

@@ -104,10 +104,11 @@ def duplicate_id_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surplus_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows after the first of their normalised id, with their rank and the first row."""
-    from dockyard.operators.dedup import rank_within_key
+    from dockyard.operators.dedup import first_per_key, rank_within_key
     prepared = cleanse.prepare(bronze_of(spark, data_dir)).select(cleanse.ID, *cleanse.ORDER)
     ranked = rank_within_key(prepared, cleanse.ID, cleanse.ORDER, "rank")
-    firsts = ranked.where(F.col("rank") == 1).select(
+    # First rows from a map-side-combined aggregation, not a second pass of the ranking.
+    firsts = first_per_key(prepared, cleanse.ID, cleanse.ORDER, []).select(
         F.col(cleanse.ID).alias("_k"), F.col("source_file").alias("first_file"),
         F.col("line_no").alias("first_line"))
     surplus = ranked.where(F.col("rank") > 1)
