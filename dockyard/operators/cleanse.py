@@ -13,7 +13,7 @@ source_file and line_no, which makes the choice deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockyard.functions.dates import parse_mixed_date
@@ -143,11 +143,41 @@ def silver(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def bronze_outcomes(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each bronze row with ``quarantined`` and ``in_silver`` (it is the row silver kept)."""
-    flags = quarantine_flags(bronze, rules)
-    kept = silver_rows(bronze, rules).select(*ROW_KEY).withColumn("in_silver", F.lit(True))
-    return flags.join(kept, ROW_KEY, "left").withColumn(
-        "in_silver", F.coalesce(F.col("in_silver"), F.lit(False)))
+    """Each bronze row with its quarantine tests, ``quarantined`` and ``in_silver``.
+
+    One aggregation per id (combined map-side) finds its earliest row and its
+    earliest lifecycle-complete row, which is the row staging keeps; both row
+    keys go back to bronze in one join on the unique row key, so a hot id
+    never lands in one task. ``in_silver``: the row is the kept row of a
+    valid id.
+    """
+    prepared = prepare(bronze, rules).withColumn(
+        "_passes", passes_lifecycle(map_status(F.col("status"), rules), F.col("delivery_date"), rules))
+    ranked = F.struct(*[F.col(c) for c in ORDER])
+    per_id = prepared.groupBy(ID).agg(
+        F.min(ranked).alias("_all"), F.min(F.when(F.col("_passes"), ranked)).alias("_stage"))
+    same = F.coalesce(F.col("_stage.source_file").eqNullSafe(F.col("_all.source_file"))
+                      & F.col("_stage.line_no").eqNullSafe(F.col("_all.line_no")), F.lit(False))
+
+    def mark(row: str, first: Column, staged: Column) -> Column:
+        return F.struct(F.col(f"{row}.source_file").alias("source_file"),
+                        F.col(f"{row}.line_no").alias("line_no"),
+                        first.alias("_first"), staged.alias("_staged"))
+
+    marks = per_id.select(F.explode(F.array(
+        mark("_all", F.lit(True), same),
+        F.when(F.col("_stage").isNotNull() & ~same, mark("_stage", F.lit(False), F.lit(True))),
+    )).alias("_m")).where(F.col("_m").isNotNull()).select("_m.*")
+    joined = prepared.drop("_passes").join(marks, ROW_KEY, "left")
+    flagged = joined.withColumns({
+        "_first": F.coalesce(F.col("_first"), F.lit(False)),
+        "missing_date": needs_date_but_missing(status_code(F.col("status")), F.col("delivery_date"), rules),
+        "invalid_id": ~is_valid_id(F.col(ID), rules),
+    }).withColumn("repeated_id", ~F.col("_first"))
+    return flagged.withColumns({
+        "quarantined": F.col("missing_date") | F.col("invalid_id") | F.col("repeated_id"),
+        "in_silver": F.coalesce(F.col("_staged"), F.lit(False)) & ~F.col("invalid_id"),
+    }).drop("_staged")
 
 
 def both_or_neither(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
