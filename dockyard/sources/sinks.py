@@ -33,7 +33,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return []
@@ -93,7 +94,7 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def _commits(self, name: str) -> list[int]:
-        return sorted(int(c) for c in _children(self.spark, f"{self._table(name)}/{_COMMITS}")
+        return sorted(int(c) for c in child_names(self.spark, f"{self._table(name)}/{_COMMITS}")
                       if c.isdigit())
 
     def current_paths(self, name: str) -> list[str] | None:
@@ -147,7 +148,7 @@ class TableStore:
         version = (commits[-1] + 1) if commits else 0
         base = f"{self._table(name)}/v{version:010d}"
         rows.withColumn(_PART, part).write.mode("overwrite").partitionBy(_PART).parquet(base)
-        written = [f"{base}/{c}" for c in sorted(_children(self.spark, base)) if c.startswith(_PART + "=")]
+        written = [f"{base}/{c}" for c in sorted(child_names(self.spark, base)) if c.startswith(_PART + "=")]
         kept = []
         if values is not None:
             replaced = set(values)

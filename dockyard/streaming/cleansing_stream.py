@@ -19,11 +19,15 @@ flagged or is not its id's earliest row (joined on the unique row key, not
 on the id), and the live counts group the stored silver. A row kept earlier
 drops out of silver, and moves to quarantine, as soon as a batch holding an
 earlier-dated row of its id has been stored. All work is Spark built-ins;
-no per-id Python runs.
+no per-id Python runs. ``compact_partials`` merges the partials of committed
+batches into one published snapshot, so a long-running stream's readers do
+not merge every batch again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +37,7 @@ from dockyard.functions.text import map_status, needs_date_but_missing, passes_l
 from dockyard.operators.cleanse import SILVER_COLUMNS, to_money
 from dockyard.rules import DEFAULT_RULES, Rules
 from dockyard.sources.feed import parse_lines
+from dockyard.sources.sinks import TableStore, child_names
 from dockyard.streaming.sinks import read_batches
 from dockyard.streaming.sinks import trigger_options as _trigger
 
@@ -136,16 +141,65 @@ def start_cleansing_stream(spark: SparkSession, source: str, out_dir: str, check
             .trigger(**_trigger(available_now)).start())
 
 
+def _snapshot(spark: SparkSession, out_dir: str) -> tuple[str, int] | None:
+    """The published compacted partials: (folder, last batch they cover), if any."""
+    store = TableStore(spark, f"{out_dir}/compacted")
+    path = store.current_path("firsts") if store.exists("firsts") else None
+    return (path, int(path.rsplit("through=", 1)[1])) if path else None
+
+
 def stored_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, f"{out_dir}/events", EVENT_SCHEMA)
+    """All stored events: rows of every batch, and the partials of batches after any snapshot."""
+    live = read_batches(spark, f"{out_dir}/events", EVENT_SCHEMA)
+    snapshot = _snapshot(spark, out_dir)
+    if snapshot is None:
+        return live
+    path, through = snapshot
+    merged = spark.read.parquet(path).withColumn("batch", F.lit(through))
+    return live.where((F.col("kind") == "row") | (F.col("batch") > through)).unionByName(merged)
+
+
+def merge_firsts(events: DataFrame) -> DataFrame:
+    """Per id, the earliest row and earliest lifecycle-complete row among partial events."""
+    ranked = _ranked()
+    partials = events.where(F.col("kind").isin(*FIRST_KINDS))
+    return partials.groupBy("norm_id").agg(
+        *[F.min(F.when(F.col("kind") == kind, ranked)).alias(kind) for kind in FIRST_KINDS])
 
 
 def current_firsts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per id, the earliest row and earliest lifecycle-complete row over all stored batches."""
-    events = stored_events(spark, out_dir).where(F.col("kind").isin(*FIRST_KINDS))
-    ranked = _ranked()
-    return events.groupBy("norm_id").agg(
-        *[F.min(F.when(F.col("kind") == kind, ranked)).alias(kind) for kind in FIRST_KINDS])
+    return merge_firsts(stored_events(spark, out_dir))
+
+
+def compact_partials(spark: SparkSession, out_dir: str, through: int | None = None) -> int | None:
+    """Merge the per-id partials of batches up to ``through`` into one published snapshot.
+
+    Readers otherwise merge every stored batch's partials on each read; after
+    this they read one row per id and kind plus the later batches. Rows stay
+    in their batch folders, so the cost is one pass over the partials, not
+    over the data. Without ``through``, every batch below the newest stored
+    one is merged: Spark starts a batch only after the previous one
+    committed, so those can no longer be replayed. Safe to run beside the
+    stream; returns the last batch covered, or None when there is nothing to do.
+    """
+    prefix = "batch="
+    stored = sorted(int(name[len(prefix):]) for name in child_names(spark, f"{out_dir}/events")
+                    if name.startswith(prefix))
+    if through is None:
+        through = stored[-2] if len(stored) >= 2 else None
+    snapshot = _snapshot(spark, out_dir)
+    if through is None or (snapshot is not None and through <= snapshot[1]):
+        return None
+    merged = merge_firsts(stored_events(spark, out_dir).where(F.col("batch") <= through))
+    events = None
+    for kind in FIRST_KINDS:
+        part = merged.where(F.col(kind).isNotNull()).select(F.lit(kind).alias("kind"), *_unpack(kind))
+        events = part if events is None else events.unionByName(part)
+    path = f"{out_dir}/compacted/{uuid.uuid4().hex}-through={through}"
+    events.write.parquet(path)
+    TableStore(spark, f"{out_dir}/compacted").publish("firsts", path)
+    return through
 
 
 def stored_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:

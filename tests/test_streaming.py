@@ -100,3 +100,20 @@ def test_counting_streams(spark, sf0001, landing):
         F.count_if(~late).cast("long").alias("on_time_rows"), F.count_if(late).cast("long").alias("late_rows"))
     assert same(daily, expected_daily)
     assert counts_stream.stored_late_rows(spark, out).count() == bronze.where(late).count()
+
+
+def test_compacted_partials_keep_results(spark, sf0001, landing):
+    out = tempfile.mkdtemp(prefix="stream-compact-")
+    run_to_completion(cleansing_stream.start_cleansing_stream(
+        spark, landing, out, os.path.join(out, "_cp"), max_files_per_trigger=1, available_now=True))
+    bronze = feedmod.bronze(tables.feed(spark, sf0001))
+    quarantine = cleanse.quarantined_rows(bronze).select("source_file", "line_no", *cleanse.QUARANTINE_COLUMNS)
+    assert cleansing_stream.compact_partials(spark, out, through=1) == 1
+    assert cleansing_stream.compact_partials(spark, out, through=1) is None
+    assert same(cleansing_stream.stored_silver(spark, out), cleanse.silver(bronze))
+    last = cleansing_stream.compact_partials(spark, out)
+    assert last is not None and last > 1
+    assert same(cleansing_stream.stored_silver(spark, out), cleanse.silver(bronze))
+    assert same(cleansing_stream.stored_quarantine(spark, out), quarantine)
+    partials = cleansing_stream.stored_events(spark, out).where(F.col("kind") != "row")
+    assert partials.where(F.col("batch") <= last).groupBy("norm_id", "kind").count().where("count > 1").count() == 0
