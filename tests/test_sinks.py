@@ -45,3 +45,19 @@ def test_table_store_versions(spark):
     current = store.read("t")
     store.replace("t", current.where("id < 2"))
     assert store.read("t").count() == 2
+
+
+def test_replace_parts_drops_emptied_parts(spark):
+    from pyspark.sql import functions as F
+    store = TableStore(spark, tempfile.mkdtemp(prefix="parts-"))
+    part = F.col("month")
+    rows = spark.createDataFrame([("a", "01"), ("b", "02"), ("c", "02")], "id string, month string")
+    store.replace_parts("t", rows, part, None)
+    first = store.part_folders("t")
+    assert sorted(first) == ["01", "02"]
+    # "a" leaves month 01, its only row; month 02 is left untouched.
+    moved = spark.createDataFrame([("a", "03")], "id string, month string")
+    store.replace_parts("t", moved, part, ["01", "03"])
+    after = store.part_folders("t")
+    assert sorted(after) == ["02", "03"] and after["02"] == first["02"]
+    assert sorted(tuple(r) for r in store.read("t").collect()) == [("a", "03"), ("b", "02"), ("c", "02")]
