@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from dockyard.llm.lexicon import ranges
+
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """The suffixes of a text in the order of their first ``depth`` symbols at least."""
@@ -25,6 +27,8 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
             return order
         in_order = key[order]
         rank[order] = np.concatenate(([0], np.cumsum(in_order[1:] != in_order[:-1])))
+        if rank[order[-1]] == len(text) - 1:
+            return order
 
 
 class Bits:
@@ -44,12 +48,15 @@ class Bits:
 
 
 class FMIndex:
-    """Counts occurrences of sequences of up to ``depth`` symbols in a text of positive numbers."""
+    """Finds repeated sequences of up to ``depth`` symbols in a text of positive numbers.
+
+    The text's last symbol must not be part of a searched sequence.
+    """
 
     def __init__(self, text: np.ndarray, depth: int):
-        self.size = len(text)
+        self.size, self.depth = len(text), depth
         counts = np.bincount(text)
-        self.smaller = np.cumsum(counts) - counts
+        self.counts, self.smaller = counts, np.cumsum(counts) - counts
         column = text[suffix_order(text, depth) - 1]
         self.rows, self.zeros = [], []
         for digit in reversed(range(int(text.max()).bit_length())):
@@ -58,29 +65,60 @@ class FMIndex:
             self.zeros.append(len(bits) - int(bits.sum()))
             column = np.concatenate((column[bits == 0], column[bits == 1]))
 
-    def before(self, symbol: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """How often each symbol stands before a place of the transform."""
-        start = np.zeros_like(place)
+        # Where each symbol's own places begin once all digits are sorted.
+        self.own = self._sorted(np.arange(len(counts)), np.zeros(len(counts), np.int64))
+
+    def _sorted(self, symbol: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Follow places of the transform down the tree, by the digits of a symbol each."""
         for (digit, bits), zeros in zip(self.rows, self.zeros):
-            is_one = (symbol >> digit & 1) == 1
-            ones_start, ones_place = bits.ones(start), bits.ones(place)
-            start = np.where(is_one, zeros + ones_start, start - ones_start)
-            place = np.where(is_one, zeros + ones_place, place - ones_place)
-        return place - start
+            ones = bits.ones(place)
+            place = np.where(symbol >> digit & 1, zeros + ones, place - ones)
+        return place
 
-    def repeated(self, text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-        """Whether each sequence text[start:start + length] occurs more than once.
+    def reach(self, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each sequence text[start:end], where its longest repeated ending begins.
 
-        A search ends as soon as one occurrence is left, the sequence's own.
+        This is its matching statistic, the sequence's own occurrence aside: it
+        equals ``start`` if the whole sequence occurs more than once.
         """
-        found = np.zeros(len(starts), bool)
-        alive = np.arange(len(starts))
-        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), self.size)
-        for i in reversed(range(length)):
-            symbol = text[starts[alive] + i]
-            low = self.smaller[symbol] + self.before(symbol, low)
-            high = self.smaller[symbol] + self.before(symbol, high)
+        reached, at, alive = ends.copy(), ends - 1, np.arange(len(starts))
+        symbol = text[at]
+        low, high = self.smaller[symbol], self.smaller[symbol] + self.counts[symbol]
+        while len(alive):
             more = high - low > 1
-            alive, low, high = alive[more], low[more], high[more]
-        found[alive] = True
+            reached[alive[more]] = at[more]
+            more &= at > starts[alive]
+            alive, at = alive[more], at[more] - 1
+            symbol = text[at]
+            shift = self.smaller[symbol] - self.own[symbol]
+            low = shift + self._sorted(symbol, low[more])
+            high = shift + self._sorted(symbol, high[more])
+        return reached
+
+    def repeated_windows(self, text: np.ndarray, starts: np.ndarray, counts: np.ndarray,
+                         length: int) -> np.ndarray:
+        """Which places of the text begin a repeated window, among ``count`` ones from each start on.
+
+        If a sequence is repeated, so is every window in it: runs of windows
+        are searched together, shorter ones after a failure. If the longest
+        repeated ending of a window begins after the window does, no window
+        before that place is repeated either, and the search moves on to it.
+        """
+        found = np.zeros(self.size, bool)
+        # The index can search depth words, so longer runs are cut and searched side by side.
+        most = self.depth - length + 1
+        parts = -(-counts // most)
+        offset = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * most
+        at = np.repeat(starts, parts) + offset
+        last = at + np.minimum(most, np.repeat(counts, parts) - offset)
+        run = last - at
+        while len(at):
+            reached = self.reach(text, at, at + run + length - 1)
+            whole = reached == at
+            found[ranges(at[whole], run[whole])] = True
+            single = ~whole & (run == 1)
+            at = np.where(whole, at + run, np.where(single, reached, at))
+            run = np.where(whole, 2 * run, np.maximum(1, run // 4))
+            on = at < last
+            at, last, run = at[on], last[on], np.minimum(run, last - at)[on]
         return found

@@ -4,12 +4,13 @@ A document is the set of its distinct shingles (runs of ``words`` words), and
 two documents link when the shingles they share are ``percent`` per cent of
 those that either has. No pair that links is missed:
 
-1. All shingles are put into one order, rare ones first. If two sets link, they
-   share a shingle among the first few of both (a set's *prefix*). Documents
-   whose prefix shares nothing are done; in most corpora these are most.
-2. All documents that share a prefix shingle go to the cell named after the
-   smallest of them. So linked documents always meet in some cell, and a group
-   of near copies, which shares many shingles, meets in few.
+1. All shingles are put into one order, common ones last. If two sets link, they
+   share some number of shingles among the first ones of both (a set's
+   *prefix*). Documents whose prefix shares fewer are done; these are most.
+2. The shared shingles of the others are counted exactly, and by the same reason
+   the rarest few of them suffice. All documents that hold one of these go to
+   the cell named after the smallest holder. So linked documents always meet in some cell,
+   and a group of near copies, which shares many shingles, meets in few.
 3. In a cell, each document searches the others' inverted lists for partners
    with enough shingles in common (DivideSkip): its short lists are merged,
    and only what survives is looked up in the long ones.
@@ -38,6 +39,9 @@ from dockyard.operators.components import component_roots
 #: Counters that order shingles by how common they are. Sums of many shingles
 #: meet in each, so only those common across the corpus stand out, at any size.
 COUNTERS = 1 << 16
+#: Linked sets of 100 shingles share 100 / SPARE_PART in their prefixes. A longer
+#: prefix costs more to send and leaves fewer documents that share it by chance.
+SPARE_PART = 10
 #: Shingles in a block of a cell.
 BLOCK_SHINGLES = 1_000_000
 #: Weight of a look-up against a merged entry in choosing how many lists count as long.
@@ -85,11 +89,20 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
     return counts
 
 
+def needed(size: int, percent: int) -> int:
+    """The fewest shingles that a set of this size shares with a partner, and its partner's least size."""
+    return -(-percent * size // 100)
+
+
+def spare(size: int) -> int:
+    """How many shingles linked sets share among their prefixes, if neither is smaller than ``size``."""
+    return max(1, size // SPARE_PART)
+
+
 def prefix(hashes: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
-    """The shingles of which linked sets share one: all but those any partner must share too."""
-    needed = -(-percent * len(hashes) // 100)
-    order = np.lexsort((hashes, counts[_counter(hashes)]))
-    return hashes[order[:len(hashes) - needed + 1]] if len(hashes) else hashes
+    """The first shingles, common ones last, so many that a partner's prefix shares ``spare`` of them."""
+    length = len(hashes) - needed(len(hashes), percent) + spare(len(hashes))
+    return hashes[np.lexsort((hashes, counts[_counter(hashes)]))[:length]]
 
 
 def set_id(hashes: np.ndarray) -> bytes:
@@ -98,15 +111,17 @@ def set_id(hashes: np.ndarray) -> bytes:
 
 
 def _described(docs: DataFrame, counts: np.ndarray, words: int, percent: int) -> DataFrame:
-    """Per document: doc_id, number of shingles, name of the set, and prefix."""
+    """Per document: doc_id, number of shingles, name of the set, prefix, and how much of it is shared."""
     shared = docs.sparkSession.sparkContext.broadcast(counts)  # COUNTERS numbers
 
     def describe(texts: pd.Series) -> pd.DataFrame:
         sets = [shingles(t, words) for t in texts]
         return pd.DataFrame({
             "n_shingles": [len(s) for s in sets], "set_id": [set_id(s) for s in sets],
-            "prefix": [prefix(s, shared.value, percent).view(np.int64) for s in sets]})
-    described = F.pandas_udf(describe, "n_shingles long, set_id binary, prefix array<long>")
+            "prefix": [prefix(s, shared.value, percent).view(np.int64) for s in sets],
+            "least_shared": [spare(needed(len(s), percent)) for s in sets]})
+    described = F.pandas_udf(
+        describe, "n_shingles long, set_id binary, prefix array<long>, least_shared int")
     return docs.select("doc_id", described("text").alias("d")).select("doc_id", "d.*")
 
 
@@ -117,10 +132,19 @@ def _member(set_id_column: str) -> Column:
 
 def _cells(sets: DataFrame) -> DataFrame:
     """(member, cells): for each set that shares a prefix shingle, its cells and their blocks."""
-    entries = sets.select("member", "n_shingles", F.explode("prefix").alias("shingle"))
-    shared = (entries.groupBy("shingle").agg(F.min("member").alias("cell"), F.max("member").alias("last"))
-              .where("cell < last").select("shingle", "cell"))
-    members = entries.join(shared, "shingle").select("member", "n_shingles", "cell").distinct()
+    entries = sets.select("member", "n_shingles", "least_shared", F.explode("prefix").alias("shingle"))
+    shared = (entries.groupBy("shingle")
+              .agg(F.min("member").alias("first"), F.max("member").alias("last"), F.count("*").alias("n"))
+              .where("first < last").select("shingle", "n"))
+    held = (entries.join(shared, "shingle").groupBy("member", "n_shingles", "least_shared")
+            .agg(F.sort_array(F.collect_set(F.struct("n", "shingle"))).alias("held"))
+            .where(F.size("held") >= F.col("least_shared")))
+    # Of the shared shingles a partner has least_shared too, so one of these, the rarest.
+    rarest = F.slice(F.col("held.shingle"), F.lit(1), F.size("held") - F.col("least_shared") + 1)
+    holders = stored(held.select("member", "n_shingles", F.explode(rarest).alias("shingle")), "holders")
+    met = (holders.groupBy("shingle").agg(F.min("member").alias("cell"), F.max("member").alias("last"))
+           .where("cell < last").select("shingle", "cell"))
+    members = holders.join(met, "shingle").select("member", "n_shingles", "cell").distinct()
     sizes = members.groupBy("cell").agg(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("n_blocks"))
     return members.join(sizes, "cell").groupBy("member").agg(
@@ -175,14 +199,14 @@ def search(sets: list[np.ndarray], percent: int, blocks: np.ndarray | None = Non
     for i in range(1, n):
         own = token[ends[i] - sizes[i]:ends[i]]
         own = own[lengths[own] > 1]
-        needed = -(-percent * int(sizes[i]) // 100)
-        if len(own) < needed:
+        least = needed(int(sizes[i]), percent)
+        if len(own) < least:
             continue
-        n_long = min(needed - 1, int(needed / (LOOKUP_COST * np.log2(n) + 1)))
+        n_long = min(least - 1, int(least / (LOOKUP_COST * np.log2(n) + 1)))
         own = own[np.argsort(lengths[own], kind="stable")]
         short, long = own[:len(own) - n_long], own[len(own) - n_long:]
         counts = np.bincount(owners[ranges(starts[short], lengths[short])], minlength=n)[:i]
-        found = np.flatnonzero((counts >= needed - n_long) & (group[:i] != group[i]))
+        found = np.flatnonzero((counts >= least - n_long) & (group[:i] != group[i]))
         if blocks is not None:
             found = found[side[found] != side[i]]
         if not len(found):
@@ -226,7 +250,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
         return _search_cell(rows, percent)
     links = meetings.groupBy("cell", "low", "high").applyInPandas(search_cell, "a binary, b binary")
     roots = component_roots(links).select(F.col("node").alias("set_id"), "root")
-    placed = described.drop("prefix", "member").join(roots, "set_id", "left").withColumn(
+    placed = described.select("doc_id", "n_shingles", "set_id").join(roots, "set_id", "left").withColumn(
         "root", F.coalesce("root", "set_id"))
     smallest = placed.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, "root", "left").select(

@@ -7,14 +7,16 @@ grow beyond any cluster. So each window is named by an *anchor*, the run of
 
 1. Anchors are counted. A window whose anchor occurs once can't be repeated,
    which settles most of the corpus with eight bytes for about fifteen words.
-2. Stretches of windows with one common, repeated anchor go to the shard of that
-   anchor, each different stretch once with the number of its occurrences.
-3. A shard builds a compressed FM-index over its stretches and searches their
-   windows backwards in it, word for word, so the answer is exact.
+2. A repeated anchor's windows meet at the smallest document that holds it.
+   Neighbouring windows that meet at one place travel as one stretch of text,
+   and equal stretches are sent once with their number.
+3. Places are gathered in shards. A shard builds a compressed FM-index over its
+   stretches and searches their windows backwards in it, word for word, so the
+   answer is exact.
 4. Words inside repeated windows are removed from their documents.
 
-An anchor with more different stretches than a shard should hold, such as one at
-the edge of a very common passage, has its windows dealt out by their own hash.
+Where more text meets than a shard should hold, as around a very common passage,
+the windows are dealt out by their own hash instead.
 """
 
 from __future__ import annotations
@@ -35,7 +37,9 @@ from dockyard.llm.tables import read_table, stored
 WINDOW = 35
 ANCHOR = 8
 #: Words that a shard's index should hold.
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 2_000_000
+#: Longest sequence of words that an index can search at once.
+DEPTH = 64
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -72,7 +76,7 @@ def _described(docs: DataFrame) -> DataFrame:
             "words_sha256": [hashlib.sha256(b" ".join(w)).hexdigest() for w in split],
             "anchors": [stretches(w)[1] for w in split]})
     described = F.pandas_udf(describe, "n_words long, words_sha256 string, anchors array<long>")
-    return docs.select(_key(), described("text").alias("d")).select("key", "d.*")
+    return docs.select(_key(), _member(), described("text").alias("d")).select("key", "member", "d.*")
 
 
 def _key() -> Column:
@@ -80,50 +84,62 @@ def _key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
 
 
+def _member() -> Column:
+    """A short name of a document, to find its anchors by. A shared one only adds candidates."""
+    return F.xxhash64("doc_id", "text").alias("member")
+
+
 def _with_repeated_anchors(docs: DataFrame, described: DataFrame) -> DataFrame:
-    """(key, text, anchors) of the documents that hold anchors occurring more than once."""
-    anchors = described.select("key", F.explode("anchors").alias("anchor"))
-    repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    held = anchors.join(repeated, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
-    return docs.select(_key(), "text").join(held, "key").select("key", "text", "anchors")
+    """(key, text, anchors, places) of the documents that hold anchors occurring more than once."""
+    anchors = described.select("member", F.explode("anchors").alias("anchor"))
+    repeated = (anchors.groupBy("anchor").agg(F.min("member").alias("place"), F.count("*").alias("n"))
+                .where("n > 1").select("anchor", "place"))
+    held = (anchors.join(repeated, "anchor").groupBy("member")
+            .agg(F.sort_array(F.collect_set(F.struct("anchor", "place"))).alias("held"))
+            .select("member", "held.anchor", "held.place"))
+    return (docs.select(_key(), _member(), "text").join(held, "member")
+            .select("key", "text", F.col("anchor").alias("anchors"), F.col("place").alias("places")))
 
 
 def _stretches(texts: DataFrame) -> DataFrame:
-    """(key, anchor, start, words): the stretches of repeated anchors, words joined by spaces."""
+    """(key, place, start, words): text to meet at each place, words joined by spaces."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for key, text, repeated in zip(batch["key"], batch["text"], batch["anchors"]):
+            for key, text, held, places in batch.itertuples(index=False):
                 words = words_of(text)
                 starts, anchors = stretches(words)
+                at = np.minimum(np.searchsorted(held, anchors), len(held) - 1)
+                repeated, place = held[at] == anchors, places[at]
+                new = np.concatenate(([True], (place[1:] != place[:-1]) | (repeated[1:] != repeated[:-1])))
+                starts, place, repeated = starts[new], place[new], repeated[new]
                 ends = np.append(starts[1:], len(words) - WINDOW + 1) + WINDOW - 1
-                for i in np.flatnonzero(np.isin(anchors, repeated)):
-                    rows.append((key, anchors[i], starts[i],
-                                 b" ".join(words[starts[i]:ends[i]]).decode()))
+                for i in np.flatnonzero(repeated):
+                    rows.append((key, place[i], starts[i], b" ".join(words[starts[i]:ends[i]]).decode()))
                 if len(rows) > 10_000:
                     yield pd.DataFrame(rows, columns=names)
                     rows = []
             yield pd.DataFrame(rows, columns=names)
-    names = ["key", "anchor", "start", "words"]
+    names = ["key", "place", "start", "words"]
     return texts.mapInPandas(
-        cut, "key struct<doc_id:long,text_hash:long>, anchor long, start int, words string")
+        cut, "key struct<doc_id:long,text_hash:long>, place long, start int, words string")
 
 
 def _spread(found: DataFrame) -> DataFrame:
-    """Stretches with a ``place`` to meet at: the anchor, or each window's hash for heavy anchors."""
-    n_words = F.size(F.split("words", " "))
-    heavy = (found.select("anchor", hashed(F.col("words")).alias("id"), n_words.alias("n")).distinct()
-             .groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") > SHARD_WORDS)
-             .select("anchor", F.lit(True).alias("heavy")))
+    """The stretches, with those of overfull places cut into windows that meet by their hash."""
     split = F.split("words", " ")
+    # One row of 16 bytes at most for each SHARD_WORDS words of the corpus.
+    heavy = (found.select("place", hashed(F.col("words")).alias("id"), F.size(split).alias("n")).distinct()
+             .groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") > SHARD_WORDS)
+             .select("place", F.lit(True).alias("heavy")))
     windows = F.transform(F.sequence(F.lit(0), F.size(split) - WINDOW), lambda i: F.struct(
         (F.col("start") + i).alias("start"),
         F.array_join(F.slice(split, i + 1, WINDOW), " ").alias("words")))
-    whole = F.array(F.struct("start", "words"))
-    return (found.join(heavy, "anchor", "left")
-            .select("key", "anchor", "heavy", F.explode(F.when(F.col("heavy"), windows).otherwise(whole)).alias("s"))
+    pieces = F.when(F.col("heavy"), windows).otherwise(F.array(F.struct("start", "words")))
+    return (found.join(F.broadcast(heavy), "place", "left")
+            .select("key", "place", "heavy", F.explode(pieces).alias("s"))
             .select("key", "s.start", "s.words",
-                    F.when(F.col("heavy"), F.xxhash64("s.words")).otherwise(F.col("anchor")).alias("place")))
+                    F.when(F.col("heavy"), F.xxhash64("s.words")).otherwise(F.col("place")).alias("place")))
 
 
 def repeated_windows(stretch_words: list[str], counts: np.ndarray) -> list[np.ndarray]:
@@ -135,31 +151,28 @@ def repeated_windows(stretch_words: list[str], counts: np.ndarray) -> list[np.nd
     split = [s.split(" ") for s in stretch_words]
     sizes = np.fromiter(map(len, split), np.int64, len(split))
     symbols: dict[str, int] = {}
-    text = np.fromiter((symbols.setdefault(w, len(symbols) + 2) for s in split for w in (*s, "")),
+    text = np.fromiter((symbols.setdefault(w, len(symbols) + 1) for s in split for w in (*s, "")),
                        np.int64, int(sizes.sum()) + len(split))
     begins = np.cumsum(sizes + 1) - sizes - 1
-    own = [np.arange(n - WINDOW + 1) for n in sizes]
-    single = np.flatnonzero(counts == 1)
-    if len(single):
-        index = FMIndex(text, WINDOW)
-        starts = np.concatenate([begins[i] + own[i] for i in single])
-        found = np.split(index.repeated(text, starts, WINDOW), np.cumsum([len(own[i]) for i in single])[:-1])
-        for i, hits in zip(single, found):
-            own[i] = own[i][hits]
-    return own
+    n_windows, single = sizes - WINDOW + 1, counts == 1
+    found = np.zeros(len(text), bool)
+    if single.any():
+        found = FMIndex(text, DEPTH).repeated_windows(text, begins[single], n_windows[single], WINDOW)
+    return [np.flatnonzero(found[b:b + n]) if alone else np.arange(n)
+            for b, n, alone in zip(begins, n_windows, single)]
 
 
 def _search(pieces: DataFrame) -> DataFrame:
     """(id, windows): places of the repeated windows in each different stretch."""
-    different = pieces.groupBy("place", "words").count()
     total = pieces.select(F.sum(F.size(F.split("words", " ")))).first()[0] or 0
-    shards = different.withColumn("shard", F.pmod("place", F.lit(total // SHARD_WORDS + 1)))
+    shard = F.pmod("place", F.lit(2 * total // SHARD_WORDS + 1))
+    different = pieces.groupBy("place", "words").count().withColumn("shard", shard)
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         windows = repeated_windows(list(rows["words"]), rows["count"].to_numpy())
         out = pd.DataFrame({"words": rows["words"].to_numpy(), "windows": windows})
         return out[[len(w) > 0 for w in windows]]
-    found = shards.groupBy("shard").applyInPandas(search, "words string, windows array<int>")
+    found = different.groupBy("shard").applyInPandas(search, "words string, windows array<int>")
     return found.select(hashed(F.col("words")).alias("id"), "windows")
 
 
@@ -174,13 +187,9 @@ def _without(text: str | None, starts: np.ndarray) -> tuple[int, str]:
 
 
 def changed_documents(docs: DataFrame, described: DataFrame) -> DataFrame:
-    """(key, n_removed, kept) of each document that holds repeated windows, once per key."""
-    texts = stored(_with_repeated_anchors(docs, described).dropDuplicates(["key"]), "anchored")
-    # Rows that share id and text are several documents: each adds its own windows.
-    copies = described.groupBy("key").count().where("count > 1").select("key", "count")
-    found = _stretches(texts).join(copies, "key", "left").withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.coalesce("count", F.lit(1)).cast("int"))))
-    pieces = _spread(stored(found.drop("count", "copy"), "stretches"))
+    """(key, n_removed, kept) of each document that holds repeated windows."""
+    texts = stored(_with_repeated_anchors(docs, described), "anchored")
+    pieces = _spread(stored(_stretches(texts), "stretches"))
     placed = (pieces.select("key", "start", hashed(F.col("words")).alias("id")).join(_search(pieces), "id")
               .select("key", F.transform("windows", lambda w: w + F.col("start")).alias("starts"))
               .groupBy("key").agg(F.flatten(F.collect_set("starts")).alias("starts")))
@@ -189,8 +198,8 @@ def changed_documents(docs: DataFrame, described: DataFrame) -> DataFrame:
     def without(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_without(t, s) for t, s in zip(texts, starts)],
                             columns=["n_removed", "kept"])
-    return (texts.join(placed, "key").select("key", without("text", "starts").alias("w"))
-            .select("key", "w.*"))
+    return (texts.select("key", "text").join(placed, "key")
+            .select("key", without("text", "starts").alias("w")).select("key", "w.*"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +211,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     described = stored(_described(docs), "anchors")
     changed = changed_documents(docs, described).select(
-        F.col("key").alias("of"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+        F.col("key").alias("of"), "n_removed", F.sha2("kept", 256).alias("kept_sha256")).distinct()
     return described.join(changed, F.col("key") == F.col("of"), "left").select(
         "key.doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
         F.coalesce("kept_sha256", "words_sha256").alias("kept_sha256"))

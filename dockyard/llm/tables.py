@@ -20,5 +20,5 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     lost executor costs only its running tasks.
     """
     path = os.path.join(fresh_dir(df.sparkSession, purpose), "table.parquet")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
