@@ -30,7 +30,7 @@ TOKENIZER = "byte_bpe_50k.json"
 LEXICON_WORDS = 100_000
 #: Characters of text encoded together, and merged pieces or counted words held at once.
 BLOCK_CHARS = 1_000_000
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 
 
 @lru_cache(maxsize=1)
@@ -97,11 +97,6 @@ class Encoder:
         return np.concatenate((ids, rest)), starts, counts
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str, lexicon: bytes) -> Encoder:
-    return Encoder(definition, Lexicon.mapped(lexicon))
-
-
 def word_counts(docs: DataFrame, definition: str) -> DataFrame:
     """How often each piece occurs in all texts: (word, n)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +138,7 @@ def encode_documents(docs: DataFrame, path: str, lexicon_size: int = LEXICON_WOR
     schema = docs.select(*kept).withColumn("token_ids", F.lit(None).cast("array<int>")).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition, lexicon.value)
+        encoder = Encoder(definition, Lexicon.mapped(lexicon.value))
         for batch in batches:
             done = 0
             for texts in _blocks(batch.column("text").to_pylist()):

@@ -90,13 +90,13 @@ def _spans(text: str, hit: np.ndarray) -> list[dict[str, int]]:
 
 
 def _scan(texts: pd.Series, blocks: list[Broadcast], window: int) -> pd.DataFrame:
-    joined = [_joined(words_of(t)) for t in texts]
-    n_words = [0 if len(j) == 2 else j.count(" ") - 1 for j in joined]
+    n_words = [0] * len(texts)
     hit: dict[int, np.ndarray] = {}
     items: dict[int, set[str]] = defaultdict(set)
     for block in blocks:
         scanner = _scanner(block.value, window)
-        for k, text in enumerate(joined):
+        for k, words in enumerate(map(words_of, texts)):
+            n_words[k], text = len(words), _joined(words)
             if found := list(scanner.hits(text)):
                 ends, lengths, ids = zip(*found)
                 spaces = np.flatnonzero(np.frombuffer(text.encode("latin-1"), np.uint8) == 32)
@@ -108,10 +108,10 @@ def _scan(texts: pd.Series, blocks: list[Broadcast], window: int) -> pd.DataFram
     covered = {k: (np.cumsum(h)[:-1] > 0).astype(np.int8) for k, h in hit.items()}
     return pd.DataFrame({
         "n_words": n_words,
-        "n_hit": [int(covered[k].sum()) if k in covered else 0 for k in range(len(joined))],
-        "items": [sorted(items[k]) if k in covered else [] for k in range(len(joined))],
+        "n_hit": [int(covered[k].sum()) if k in covered else 0 for k in range(len(texts))],
+        "items": [sorted(items[k]) if k in covered else [] for k in range(len(texts))],
         "spans": [_spans(texts.iloc[k], covered[k]) if k in covered else []
-                  for k in range(len(joined))]})
+                  for k in range(len(texts))]})
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[tuple[tuple[str, str], ...]]:

@@ -115,11 +115,12 @@ def _described(docs: DataFrame, counts: np.ndarray, words: int, percent: int) ->
     shared = docs.sparkSession.sparkContext.broadcast(counts)  # COUNTERS numbers
 
     def describe(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingles(t, words) for t in texts]
-        return pd.DataFrame({
-            "n_shingles": [len(s) for s in sets], "set_id": [set_id(s) for s in sets],
-            "prefix": [prefix(s, shared.value, percent).view(np.int64) for s in sets],
-            "least_shared": [spare(needed(len(s), percent)) for s in sets]})
+        # One set at a time: a batch holds thousands of texts.
+        sets = (shingles(t, words) for t in texts)
+        return pd.DataFrame(
+            [(len(s), set_id(s), prefix(s, shared.value, percent).view(np.int64),
+              spare(needed(len(s), percent))) for s in sets],
+            columns=["n_shingles", "set_id", "prefix", "least_shared"])
     described = F.pandas_udf(
         describe, "n_shingles long, set_id binary, prefix array<long>, least_shared int")
     return docs.select("doc_id", described("text").alias("d")).select("doc_id", "d.*")

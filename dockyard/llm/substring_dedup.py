@@ -70,11 +70,11 @@ def stretches(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def _described(docs: DataFrame) -> DataFrame:
     """Per document: its key, number of words, digest of its words, anchors."""
     def describe(texts: pd.Series) -> pd.DataFrame:
-        split = [words_of(t) for t in texts]
-        return pd.DataFrame({
-            "n_words": [len(w) for w in split],
-            "words_sha256": [hashlib.sha256(b" ".join(w)).hexdigest() for w in split],
-            "anchors": [stretches(w)[1] for w in split]})
+        # One text at a time: a batch holds thousands.
+        split = (words_of(t) for t in texts)
+        return pd.DataFrame(
+            [(len(w), hashlib.sha256(b" ".join(w)).hexdigest(), stretches(w)[1]) for w in split],
+            columns=["n_words", "words_sha256", "anchors"])
     described = F.pandas_udf(describe, "n_words long, words_sha256 string, anchors array<long>")
     return docs.select(_key(), _member(), described("text").alias("d")).select("key", "member", "d.*")
 
