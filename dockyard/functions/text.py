@@ -49,7 +49,7 @@ def passes_lifecycle(label: Column, date_text: Column, rules: Rules = DEFAULT_RU
 
 def canonical_text(raw: Column) -> Column:
     """Spelling-insensitive form: outer spaces removed, lower case, ', ' after commas."""
-    return F.regexp_replace(F.lower(F.trim(raw)), r",\s*", ", ")
+    return F.regexp_replace(F.lower(F.trim(raw)), ", *", ", ")
 
 
 def base_reason(reason: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dockyard.functions import dates
 from dockyard.functions.keys import surrogate_key
-from dockyard.operators.joins import (broadcast_if_small, location_spellings, lookup_key,
+from dockyard.operators.joins import (location_spellings, lookup_key,
                                       lookup_location)
 from dockyard.rules import DEFAULT_RULES, Rules
 
@@ -127,7 +127,6 @@ def fact_shipments(trusted: DataFrame, carriers: DataFrame, statuses: DataFrame,
     out = lookup_key(out, statuses, "status", "status_key")
     out = lookup_key(out, reasons, "status_reason", "status_reason_key")
     spellings = location_spellings(places)
-    spellings = broadcast_if_small(spellings)
     out = lookup_location(out, spellings, "origin", "origin_key")
     out = lookup_location(out, spellings, "destination", "destination_key")
     return out.select(*FACT_COLUMNS)

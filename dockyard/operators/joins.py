@@ -1,9 +1,8 @@
 """Lookup joins from the shipment fact to its dimensions.
 
-Dimensions are broadcast only behind a measured row count; beyond the limit
-the join falls back to a shuffle join (adaptive execution then splits any hot
-value on the fact side). A dimension built from free text, such as the status
-reason with appended notes, grows with the data, so the check matters.
+No join is forced to broadcast: Spark does so when a dimension's size in bytes
+allows, and otherwise shuffles and splits hot values. A dimension built from
+free text, such as the status reason with appended notes, grows with the data.
 """
 
 from __future__ import annotations
@@ -11,28 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 1_000_000
 
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for a dimension of at most ``max_rows`` rows, else the plain frame.
-
-    The count runs one cheap job; ``limit(max_rows + 1)`` stops it early on a
-    large input.
-    """
-    rows = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if rows <= max_rows else dim
-
-
-def lookup_key(df: DataFrame, dim: DataFrame, on: str, key: str, dim_on: str | None = None,
-               max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def lookup_key(df: DataFrame, dim: DataFrame, on: str, key: str,
+               dim_on: str | None = None) -> DataFrame:
     """Left equi-join adding ``key`` where ``df[on]`` equals the dimension value.
 
     NULL matches nothing, so a NULL attribute keeps a NULL key.
     """
     dim_on = dim_on or on
     side = dim.select(F.col(dim_on).alias("_lk_value"), F.col(key).alias(key))
-    side = broadcast_if_small(side, max_broadcast_rows)
     return df.join(side, F.col(on) == F.col("_lk_value"), "left").drop("_lk_value")
 
 
@@ -54,13 +40,3 @@ def lookup_location(df: DataFrame, spellings: DataFrame, col: str, key: str) ->
     """Left join adding ``key`` from every place row matching ``df[col]``; may fan out."""
     side = spellings.select(F.col("_spelling").alias("_loc_" + col), F.col("location_key").alias(key))
     return df.join(side, F.col(col) == F.col("_loc_" + col), "left").drop("_loc_" + col)
-
-
-def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str]]) -> DataFrame:
-    """Inner joins from the fact to each (dimension, shared key); NULL keys drop out."""
-    out = fact
-    for dim, key in dims:
-        out = out.join(broadcast_if_small(dim), key, "inner")
-    return out
-
-

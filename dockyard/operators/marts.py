@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockyard.functions.rates import rate_percent
-from dockyard.operators.joins import broadcast_if_small
 from dockyard.rules import DEFAULT_RULES, Rules
 
 
@@ -29,8 +28,8 @@ def sum_where(cond: Column, value: Column) -> Column:
 def carrier_failure_summary(fact: DataFrame, dim_status: DataFrame, dim_carrier: DataFrame,
                             rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per carrier: shipments, failures, failed cost and failure rate."""
-    joined = fact.join(broadcast_if_small(dim_status), "status_key").join(
-        broadcast_if_small(dim_carrier), "carrier_key")
+    joined = fact.join(dim_status, "status_key").join(
+        dim_carrier, "carrier_key")
     failed = F.col("status") == rules.failed_label
     agg = joined.groupBy("carrier").agg(
         F.count(F.lit(1)).alias("total_shipments_by_carrier"),
@@ -47,8 +46,8 @@ def shipment_performance(fact: DataFrame, dim_date: DataFrame, dim_status: DataF
     """Per month of the shipment date (without year) and carrier: outcomes and costs."""
     calendar = dim_date.select(F.col("date_key").alias("shipment_date_key"), "month", "month_name")
     joined = (fact.join(F.broadcast(calendar), "shipment_date_key")
-              .join(broadcast_if_small(dim_status), "status_key")
-              .join(broadcast_if_small(dim_carrier), "carrier_key"))
+              .join(dim_status, "status_key")
+              .join(dim_carrier, "carrier_key"))
     failed = F.col("status") == rules.failed_label
     delivered = F.col("status") == rules.delivered_label
     return joined.groupBy("month", "month_name", "carrier").agg(

@@ -17,6 +17,7 @@ relationship rule one anti join against the parent's distinct values.
 
 from __future__ import annotations
 
+from functools import reduce
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,10 +51,6 @@ def read_rules(rules_df: DataFrame) -> list[Rule]:
     return out
 
 
-def not_null_failures(df: DataFrame, column: str) -> DataFrame:
-    return df.agg(count_where(F.col(column).isNull()).alias("failures"))
-
-
 def repeated_values(df: DataFrame, column: str) -> DataFrame:
     """Distinct non-NULL values occurring more than once, with their counts."""
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(
@@ -123,16 +120,17 @@ def _failures_by_rule(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFr
             parts.append(_long(df.agg(*single_pass)))
         if relationships:
             parts.append(_long(_orphan_counts(df, relationships, tables)))
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    return union
+    return reduce(DataFrame.unionByName, parts)
 
 
 def run_checks(rules_df: DataFrame, tables: dict[str, DataFrame],
                models: set[str] | None = None) -> DataFrame:
     """One row per rule (optionally of some models only) with failures and outcome."""
     rules = [r for r in read_rules(rules_df) if models is None or r.model in models]
+    if not rules:
+        return rules_df.limit(0).select(
+            "rule_id", "model", "column_name", "test", "severity",
+            F.lit(0).cast("long").alias("failures"), F.lit("pass").alias("outcome")).select(*REPORT_COLUMNS)
     failures = _failures_by_rule(tables, rules)
     meta = rules_df.select("rule_id", "model", "column_name", "test", "severity")
     if models is not None:

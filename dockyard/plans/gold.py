@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockyard.operators import dimensions, marts
-from dockyard.plans.sql_text import rate_sql
 from dockyard.rules import DEFAULT_RULES, Rules
 from dockyard.session import fresh_dir
 from dockyard.sources import tables
@@ -112,83 +111,3 @@ def shipment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = _gold_lazy(spark, data_dir)
     return marts.shipment_performance(gold["fact_shipments"], gold["dim_date"],
                                       gold["dim_status"], gold["dim_carrier"])
-
-
-# DuckDB reference SQL over the same tables, each stating what its job returns.
-
-_NULL_TOKEN = "'_dbt_utils_surrogate_key_null_'"
-
-
-def _keyed_sql(col: str, key: str) -> str:
-    return (f"SELECT md5(coalesce(CAST({col} AS VARCHAR), {_NULL_TOKEN})) AS {key}, {col} "
-            f"FROM (SELECT DISTINCT {col} FROM trusted_shipments)")
-
-
-BUILD_DIM_CARRIER_SQL = _keyed_sql("carrier", "carrier_key")
-BUILD_DIM_STATUS_SQL = _keyed_sql("status", "status_key")
-BUILD_DIM_STATUS_REASON_SQL = _keyed_sql("status_reason", "status_reason_key")
-
-_GOLD_CTE_SQL = f"""
-places AS (SELECT origin AS location FROM trusted_shipments
-           UNION SELECT destination FROM trusted_shipments),
-split AS (SELECT split_part(location, ',', 1) AS city, trim(split_part(location, ',', 2), ' ') AS part2
-          FROM places),
-dim_location AS (SELECT md5(coalesce(city, {_NULL_TOKEN}) || '-' || coalesce(part2, {_NULL_TOKEN}))
-                          AS location_key, city,
-                        CASE WHEN part2 IS NULL OR part2 = '' THEN city ELSE part2 END AS country
-                 FROM split),
-dim_carrier AS ({_keyed_sql("carrier", "carrier_key")}),
-dim_status AS ({_keyed_sql("status", "status_key")}),
-dim_status_reason AS ({_keyed_sql("status_reason", "status_reason_key")}),
-dim_date AS (SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS full_date,
-                    CAST(month(d) AS INTEGER) AS month, strftime(d, '%b') AS month_name
-             FROM range(DATE '2026-01-01', DATE '2027-01-01', INTERVAL 1 DAY) t(d)),
-fact AS (SELECT f.shipment_id, f.shipment_date, f.delivery_date, sd.date_key AS shipment_date_key,
-                dd.date_key AS delivery_date_key, s.status_key, sr.status_reason_key,
-                l.location_key AS origin_key, d.location_key AS destination_key, c.carrier_key,
-                f.shipping_cost, f.created_at, f.updated_at
-         FROM trusted_shipments f
-         LEFT JOIN dim_carrier c ON c.carrier = f.carrier
-         LEFT JOIN dim_status s ON s.status = f.status
-         LEFT JOIN dim_location l ON f.origin = l.city || ', ' || l.country OR f.origin = l.city
-         LEFT JOIN dim_location d ON f.destination = d.city || ', ' || d.country OR f.destination = d.city
-         LEFT JOIN dim_status_reason sr ON f.status_reason = sr.status_reason
-         LEFT JOIN dim_date sd ON sd.full_date = f.shipment_date
-         LEFT JOIN dim_date dd ON dd.full_date = f.delivery_date)
-"""
-
-BUILD_DIM_LOCATION_SQL = f"WITH {_GOLD_CTE_SQL} SELECT location_key, city, country FROM dim_location"
-
-BUILD_FACT_SHIPMENTS_SQL = f"WITH {_GOLD_CTE_SQL} SELECT * FROM fact"
-
-CARRIER_FAILURE_SUMMARY_SQL = f"""WITH {_GOLD_CTE_SQL},
-g AS (SELECT c.carrier, count(*) AS total_shipments_by_carrier,
-             count(*) FILTER (WHERE s.status = 'Failed') AS failed_shipments,
-             sum(f.shipping_cost) FILTER (WHERE s.status = 'Failed') AS failed_shipping_cost_by_carrier
-      FROM fact f JOIN dim_status s ON s.status_key = f.status_key
-      JOIN dim_carrier c ON c.carrier_key = f.carrier_key GROUP BY c.carrier)
-SELECT carrier, total_shipments_by_carrier, failed_shipments, failed_shipping_cost_by_carrier,
-       {rate_sql("failed_shipments", "total_shipments_by_carrier")} AS failure_rate_by_carrier
-FROM g
-"""
-
-SHIPMENT_PERFORMANCE_SQL = f"""WITH {_GOLD_CTE_SQL}
-SELECT dd.month, dd.month_name, c.carrier, count(*) AS total_shipments,
-       count(*) FILTER (WHERE s.status = 'Failed') AS failed_shipments,
-       count(*) FILTER (WHERE s.status = 'Delivered') AS delivered_shipments,
-       sum(f.shipping_cost) FILTER (WHERE s.status = 'Failed') AS failed_shipping_cost,
-       sum(f.shipping_cost) FILTER (WHERE s.status = 'Delivered') AS successful_shipping_cost
-FROM dim_date dd JOIN fact f ON f.shipment_date_key = dd.date_key
-JOIN dim_status s ON s.status_key = f.status_key
-JOIN dim_carrier c ON c.carrier_key = f.carrier_key
-GROUP BY dd.month, dd.month_name, c.carrier
-"""
-
-GOLD_BUILD_SQL = f"""WITH {_GOLD_CTE_SQL}
-SELECT 'dim_carrier' AS table_name, count(*) AS rows FROM dim_carrier
-UNION ALL SELECT 'dim_status', count(*) FROM dim_status
-UNION ALL SELECT 'dim_status_reason', count(*) FROM dim_status_reason
-UNION ALL SELECT 'dim_location', count(*) FROM dim_location
-UNION ALL SELECT 'dim_date', count(*) FROM dim_date
-UNION ALL SELECT 'fact_shipments', count(*) FROM fact
-"""

@@ -115,7 +115,8 @@ def resume_pending_loads(spark: SparkSession, manifest_store: TableStore, feed:
     (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_file").parquet(bronze_table))
     now = dt.datetime.now(dt.timezone.utc)
-    marked = manifest.join(pending.withColumn("_now", F.lit(now)), "source_file", "left")
+    # A loaded file that the manifest didn't list gets a row, or it would stay pending.
+    marked = manifest.join(pending.withColumn("_now", F.lit(now)), "source_file", "full")
     stamped = marked.withColumn("loaded_at", F.coalesce("loaded_at", "_now")).drop("_now")
     manifest_store.replace("landed_files", stamped.select(*manifest.columns))
     return pending

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockyard.operators import cleanse, linkage, monitoring, profiling
-from dockyard.plans.cleansing import OUTCOMES_CTE_SQL, BRONZE_CTE_SQL, bronze_of
+from dockyard.plans.cleansing import BRONZE_CTE_SQL, bronze_of
 from dockyard.plans.sql_text import rate_sql
 from dockyard.session import fresh_dir
 from dockyard.sources import tables
@@ -92,39 +92,9 @@ def record_linkage_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # DuckDB reference SQL over the same tables, each stating what its job returns.
 
-_DEFECTS_CTE_SQL = f"""{BRONZE_CTE_SQL},
-defects AS (SELECT *,
-  shipment_id IS NULL AS id_missing,
-  coalesce(shipment_id <> nid, false) AS id_repaired,
-  NOT valid_id AS id_invalid,
-  coalesce(delivery_date IN ('NULL', 'UNKNOWN', ''), false) AS date_sentinel,
-  coalesce(delivery_date NOT IN ('NULL', 'UNKNOWN', '')
-           AND NOT regexp_full_match(delivery_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'), false) AS date_non_iso,
-  coalesce(trim(status, ' ') <> upper(trim(status, ' ')), false) AS status_not_upper,
-  NOT coalesce(code IN ('FAILED', 'DELIVERED', 'PENDING', 'CANCELLED', 'RETURNED', 'IN_TRANSIT'), false)
-    AS status_unknown,
-  coalesce(shipment_id <> trim(shipment_id, ' ') OR delivery_date <> trim(delivery_date, ' ')
-           OR status <> trim(status, ' ') OR failure_reason <> trim(failure_reason, ' ')
-           OR carrier <> trim(carrier, ' ') OR origin <> trim(origin, ' ')
-           OR destination <> trim(destination, ' '), false) AS padded_text,
-  shipping_cost IS NULL AS cost_missing
-FROM flags)
-"""
 _DEFECT_NAMES = ["id_missing", "id_repaired", "id_invalid", "date_sentinel", "date_non_iso",
                  "status_not_upper", "status_unknown", "padded_text", "cost_missing"]
 
-DEFECT_PROFILE_SQL = f"WITH {_DEFECTS_CTE_SQL} " + " UNION ALL ".join(
-    f"SELECT '{d}' AS defect, count(*) FILTER (WHERE {d}) AS rows FROM defects" for d in _DEFECT_NAMES)
-
-RECURRING_DEFECTS_SQL = f"""WITH {_DEFECTS_CTE_SQL},
-g AS (SELECT trim(carrier, ' ') AS carrier, CAST(year(shipment_date) AS INTEGER) AS year,
-             CAST(month(shipment_date) AS INTEGER) AS month, count(*) AS total,
-             {", ".join(f"count(*) FILTER (WHERE {d}) AS {d}" for d in _DEFECT_NAMES)}
-      FROM defects GROUP BY ALL),
-l AS (UNPIVOT g ON {", ".join(_DEFECT_NAMES)} INTO NAME defect VALUE rows)
-SELECT carrier, year, month, defect, rows, {rate_sql("rows", "total")} AS share FROM l WHERE rows > 0
-"""
-
 STATUS_SPELLINGS_SQL = f"""WITH {BRONZE_CTE_SQL},
 s AS (SELECT status, count(*) AS rows FROM bronze GROUP BY status)
 SELECT status, rows,
@@ -182,17 +152,6 @@ SELECT first_status, last_status, count(*) AS shipments, first_status <> last_st
 FROM p GROUP BY first_status, last_status
 """
 
-OPEN_SNAPSHOT_CONFLICTS_SQL = f"""WITH {BRONZE_CTE_SQL},
-c AS (SELECT nid AS shipment_id,
-             count(*) FILTER (WHERE code IN ('PENDING', 'IN_TRANSIT')) AS open_rows,
-             count(*) FILTER (WHERE code IN ('DELIVERED', 'FAILED', 'RETURNED', 'CANCELLED')) AS closed_rows,
-             min(landed_at) FILTER (WHERE code IN ('DELIVERED', 'FAILED', 'RETURNED', 'CANCELLED'))
-               AS first_closed_at
-      FROM normal WHERE nid IS NOT NULL GROUP BY nid)
-SELECT c.*, s.status IN ('Pending', 'In Transit') AS kept_status_open
-FROM c LEFT JOIN staging s USING (shipment_id) WHERE open_rows > 0 AND closed_rows > 0
-"""
-
 OPEN_SHIPMENT_AGING_SQL = f"""WITH {BRONZE_CTE_SQL},
 closed AS (SELECT DISTINCT nid FROM normal
            WHERE code IN ('DELIVERED', 'FAILED', 'RETURNED', 'CANCELLED') AND nid IS NOT NULL),
@@ -204,31 +163,6 @@ SELECT status, CASE WHEN age <= 7 THEN '0-7' WHEN age <= 30 THEN '8-30' WHEN age
 FROM o GROUP BY ALL
 """
 
-QUARANTINE_VOLUME_DAILY_SQL = f"""WITH {BRONZE_CTE_SQL}, {OUTCOMES_CTE_SQL},
-d AS (SELECT CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS landed_day, count(*) AS bronze_rows,
-             count(*) FILTER (WHERE q) AS quarantined_rows FROM outcomes GROUP BY ALL)
-SELECT landed_day, bronze_rows, quarantined_rows,
-       {rate_sql("quarantined_rows", "bronze_rows")} AS quarantine_rate FROM d
-"""
-
-QUARANTINE_SPIKE_ALERTS_SQL = f"""WITH {BRONZE_CTE_SQL}, {OUTCOMES_CTE_SQL},
-d AS (SELECT CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS landed_day,
-             CAST({rate_sql("count(*) FILTER (WHERE q)", "count(*)")} AS DOUBLE) AS rate
-      FROM outcomes GROUP BY ALL),
-b AS (SELECT a.landed_day, a.rate, count(p.rate) AS n, avg(p.rate) AS baseline_mean,
-             stddev_pop(p.rate) AS baseline_sd
-      FROM d a JOIN d p ON p.landed_day BETWEEN a.landed_day - 28 AND a.landed_day - 1
-      GROUP BY a.landed_day, a.rate)
-SELECT landed_day, rate AS quarantine_rate, baseline_mean, baseline_sd FROM b
-WHERE n >= 7 AND rate > baseline_mean + 3 * baseline_sd
-"""
-
-SILVER_YIELD_BY_FILE_SQL = f"""WITH {BRONZE_CTE_SQL}, {OUTCOMES_CTE_SQL},
-g AS (SELECT source_file, count(*) AS bronze_rows, count(*) FILTER (WHERE in_silver) AS silver_rows,
-             count(*) FILTER (WHERE q) AS quarantined_rows FROM outcomes GROUP BY source_file)
-SELECT *, {rate_sql("silver_rows", "bronze_rows")} AS yield_percent FROM g
-"""
-
 _FILE_STATS_SQL = """
 fstats AS (SELECT source_file, count(*) AS data_lines, count(*) FILTER (WHERE ok) AS records,
                   count(*) FILTER (WHERE NOT ok) AS malformed_lines

@@ -1,7 +1,7 @@
 """One scheduled run, from the landed feed to published marts and a quality report.
 
 Steps, in order: cleanse the feed (bronze, silver and quarantine written
-once), load silver and quarantine into their tables (idempotent), stamp the
+once), replace the silver and quarantine tables with them, stamp the
 manifest for the files now loaded, merge the run into the trusted table
 (atomic replace), rebuild the gold tables from it, evaluate every declared
 rule, and publish the marts only when no error rule fails.
@@ -18,17 +18,17 @@ from dockyard.plans.maintenance import TRUSTED, resume_pending_loads, upsert_tru
 from dockyard.plans.quality import is_publishable, run_quality_report
 from dockyard.session import fresh_dir
 from dockyard.sources import tables
-from dockyard.sources.sinks import TableStore, load_files
+from dockyard.sources.sinks import TableStore
 
 
 def run_pipeline(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
     """Run every step into ``run_dir``; one row per produced table with its row count."""
     paths = run_cleansing(spark, tables.table_path(data_dir, tables.FEED), f"{run_dir}/silver",
                           f"{run_dir}/quarantine", bronze_path=f"{run_dir}/bronze")
-    load_files(spark, paths["silver"], f"{run_dir}/tables/silver_shipments")
-    load_files(spark, paths["quarantine"], f"{run_dir}/tables/quarantine_shipments")
-
     warehouse = TableStore(spark, f"{run_dir}/warehouse")
+    # Cleansing covers the whole feed, so its result replaces the earlier one.
+    for layer in ("silver", "quarantine"):
+        warehouse.replace(f"{layer}_shipments", spark.read.parquet(paths[layer]))
     warehouse.ensure(TRUSTED, tables.table_path(data_dir, tables.TRUSTED))
     warehouse.ensure("landed_files", tables.table_path(data_dir, tables.MANIFEST))
     feed = tables.feed(spark, data_dir)

@@ -34,6 +34,10 @@ def data_lines(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("line_no") > 1).select(*LANDING_COLUMNS, "line").distinct()
 
 
+#: Cost text that counts as a number. A cast alone would also take "10d" and "NaN".
+NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def _typed(fields: Column) -> list[Column]:
     """Bronze types of the nine fields: ISO shipment date, numeric cost, the rest text."""
     values = {name: csv_line.unquote(F.get(fields, i)) for i, name in enumerate(FEED_FIELDS)}
@@ -43,7 +47,7 @@ def _typed(fields: Column) -> list[Column]:
         if name == "shipment_date":
             value = iso_date(value)
         elif name == "shipping_cost":
-            value = value.try_cast("double")
+            value = F.when(value.rlike(NUMBER), value.try_cast("double"))
         out.append(value.alias(name))
     return out
 

@@ -7,6 +7,7 @@ works on a local disk, HDFS or an object store.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,15 +43,22 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def _create_marker(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small file; False when it already exists (creation is exclusive)."""
+    """Create a small file with all its content at once; False when it already exists.
+
+    The text goes to a file of another name, which is then renamed. A stop
+    before the rename leaves nothing under ``path``.
+    """
     fs, jpath = _fs(spark, path)
-    try:
-        stream = fs.create(jpath, False)
-    except Exception:
-        return False
+    _, draft = _fs(spark, f"{path.rsplit('/', 1)[0]}/.draft-{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
     stream.write(bytearray(text.encode("utf-8")))
     stream.close()
-    return True
+    if not fs.exists(jpath) and fs.rename(draft, jpath):
+        return True
+    fs.delete(draft, False)
+    if fs.exists(jpath):
+        return False
+    raise OSError(f"can't create {path}")
 
 
 def _read_marker(spark: SparkSession, path: str) -> list[str]:
@@ -146,8 +154,9 @@ class TableStore:
         """
         commits = self._commits(name)
         version = (commits[-1] + 1) if commits else 0
-        base = f"{self._table(name)}/v{version:010d}"
-        rows.withColumn(_PART, part).write.mode("overwrite").partitionBy(_PART).parquet(base)
+        base = f"{self._table(name)}/v{version:010d}-{uuid.uuid4().hex}"
+        (rows.withColumn(_PART, part).hint("rebalance", _PART)  # a few files for each part
+         .write.partitionBy(_PART).parquet(base))
         written = [f"{base}/{c}" for c in sorted(child_names(self.spark, base)) if c.startswith(_PART + "=")]
         kept = []
         if values is not None:
@@ -174,8 +183,8 @@ class TableStore:
         """Write ``df`` as the new whole content of ``name`` and return it re-read."""
         commits = self._commits(name)
         version = (commits[-1] + 1) if commits else 0
-        path = f"{self._table(name)}/v{version:010d}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{self._table(name)}/v{version:010d}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
         self.publish(name, path)
         return self.spark.read.parquet(path)
 

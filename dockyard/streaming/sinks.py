@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockyard.sources.sinks import child_names
+
 
 def batch_writer(path: str):
     """foreachBatch function writing each batch to ``path/batch=<id>``."""
@@ -19,11 +21,13 @@ def batch_writer(path: str):
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All stored batches with their ``batch`` number (empty frame when none)."""
-    try:
-        return spark.read.parquet(path)
-    except Exception:
+    """All stored batches with their ``batch`` number; empty before the first is written.
+
+    A batch that can't be read is an error, never an empty table.
+    """
+    if not child_names(spark, path):
         return spark.createDataFrame([], schema + ", batch int")
+    return spark.read.parquet(path)
 
 
 def latest_per_key(changes: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
