@@ -65,12 +65,6 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-def distinct_data_lines(lines: DataFrame, delay: str) -> DataFrame:
-    """Data lines, each (source_file, line_no) once; copies share their landing time."""
-    return (lines.where(F.col("line_no") > 1).withWatermark("landed_at", delay)
-            .dropDuplicatesWithinWatermark(["source_file", "line_no"]))
-
-
 def event_inputs(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per bronze row, the values both rankings and both outputs need (all built-ins)."""
     norm = normalize_id(F.col("shipment_id"), rules)
@@ -131,10 +125,14 @@ def events_writer(path: str):
 
 
 def start_cleansing_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                           rules: Rules = DEFAULT_RULES, delay: str = "7 days",
+                           rules: Rules = DEFAULT_RULES,
                            max_files_per_trigger: int | None = None, available_now: bool = False):
-    """Start the stream; returns the running query (events under ``out_dir/events``)."""
-    lines = distinct_data_lines(feed_stream(spark, source, max_files_per_trigger), delay)
+    """Start the stream; returns the running query (events under ``out_dir/events``).
+
+    Copied lines are stored as they come: the smallest row of an id is the same
+    with them, and readers take distinct rows. So no line is ever too late.
+    """
+    lines = feed_stream(spark, source, max_files_per_trigger).where(F.col("line_no") > 1)
     inputs = event_inputs(parse_lines(lines), rules)
     return (inputs.writeStream.foreachBatch(events_writer(f"{out_dir}/events"))
             .option("checkpointLocation", checkpoint).outputMode("append")
@@ -215,7 +213,7 @@ def stored_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
         F.date_from_unix_date("sd_days").alias("shipment_date"), "delivery_date",
         F.col("status_code").alias("status"), F.col("reason").alias("failure_reason"),
         "origin", "destination", "carrier", F.col("cost").alias("shipping_cost")
-    ).distinct()  # a copy that arrived after the watermark is stored twice; copies are equal
+    ).distinct()  # copied lines are stored as often as they landed
 
 
 def stored_silver(spark: SparkSession, out_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

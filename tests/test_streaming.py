@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -117,3 +118,33 @@ def test_compacted_partials_keep_results(spark, sf0001, landing):
     assert same(cleansing_stream.stored_quarantine(spark, out), quarantine)
     partials = cleansing_stream.stored_events(spark, out).where(F.col("kind") != "row")
     assert partials.where(F.col("batch") <= last).groupBy("norm_id", "kind").count().where("count > 1").count() == 0
+
+
+def test_a_file_landing_weeks_late_counts_in_full(spark, tmp_path):
+    from tests.conftest import csv_record, feed_frame
+    from dockyard.streaming import cleansing_stream, counts_stream
+
+    source, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    record = lambda i: csv_record(f"S000000{i}", "2026-03-01", "2026-03-04", "DELIVERED")
+    days = [dt.datetime(2026, 3, 1), dt.datetime(2026, 4, 20), dt.datetime(2026, 3, 2)]
+    for i, day in enumerate(days):
+        feed_frame(spark, [record(i)], f"inbound/{i}.csv", day).coalesce(1).write.mode("append").parquet(source)
+        for start, name in ((cleansing_stream.start_cleansing_stream, "silver"),
+                            (counts_stream.start_landing_counts_stream, "hours"),
+                            (counts_stream.start_late_split_stream, "days")):
+            start(spark, source, f"{out}/{name}", f"{out}/{name}-state", available_now=True).awaitTermination()
+    assert cleansing_stream.stored_silver(spark, f"{out}/silver").count() == 3
+    hours = counts_stream.stored_landing_counts(spark, f"{out}/hours")
+    assert hours.agg({"data_lines": "sum"}).first()[0] == 3
+    assert counts_stream.stored_daily_split(spark, f"{out}/days").first()[1:] == (2, 1)
+
+
+def test_an_unreadable_batch_is_an_error(spark, tmp_path):
+    import pytest
+    from dockyard.streaming.sinks import read_batches
+
+    assert read_batches(spark, str(tmp_path / "none"), "a int").count() == 0
+    (tmp_path / "b" / "batch=0").mkdir(parents=True)
+    (tmp_path / "b" / "batch=0" / "part-0.parquet").write_bytes(b"not parquet")
+    with pytest.raises(Exception):
+        read_batches(spark, str(tmp_path / "b"), "a int").count()
