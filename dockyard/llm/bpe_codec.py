@@ -10,6 +10,7 @@ lexicon holds. Its size changes only the speed.
 from __future__ import annotations
 
 import itertools
+import json
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -158,10 +159,10 @@ def decode(ids: list[int], table: dict[int, bytes]) -> str:
 @lru_cache(maxsize=1)
 def decoding_table(definition: str) -> dict[int, bytes]:
     """The bytes of every id; special strings stand for themselves."""
-    splitter, letters = _splitter(definition), byte_letters()
-    vocabulary = splitter.tokenizer.get_vocab(with_added_tokens=False)
-    return ({i: token_bytes(t, letters) for t, i in vocabulary.items() if t not in splitter.special}
-            | {i: t.encode() for t, i in splitter.special.items()})
+    content, letters = json.loads(definition), byte_letters()
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
+    return ({i: token_bytes(t, letters) for t, i in content["model"]["vocab"].items() if t not in special}
+            | {i: t.encode() for t, i in special.items()})
 
 
 def decode_documents(encoded: DataFrame, path: str) -> DataFrame:

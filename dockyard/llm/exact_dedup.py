@@ -85,7 +85,9 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row_id"),
                               F.struct(*docs.columns).alias("doc")), "documents")
     groups = copy_groups(rows.select("row_id", "doc.doc_id", "doc.text"), F.col("row_id"))
-    return rows.join(groups.where("kept").select("row_id"), "row_id", "left_semi").select("doc.*")
+    # Stored, so that Spark knows its size and sends it to the long rows if that is small.
+    copies = stored(groups.where("not kept").select("row_id"), "copies")
+    return rows.join(copies, "row_id", "left_anti").select("doc.*")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -265,8 +265,9 @@ def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row_id"),
                               F.struct(*docs.columns).alias("doc")), "documents")
     groups = near_copy_groups(rows.select(F.col("row_id").alias("doc_id"), "doc.text"), words, percent)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_id"))
-    return rows.join(kept, "row_id", "left_semi").select("doc.*")
+    # Stored, so that Spark knows its size and sends it to the long rows if that is small.
+    copies = stored(groups.where("doc_id != component_id").select(F.col("doc_id").alias("row_id")), "copies")
+    return rows.join(copies, "row_id", "left_anti").select("doc.*")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

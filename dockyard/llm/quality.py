@@ -63,7 +63,7 @@ def features(text: str | None) -> np.ndarray:
     same = np.fromiter((a == b for a, b in zip(words, words[1:])), np.int64, max(0, len(words) - 1))
     if len(same) > 2:
         present[BYTE_SLOTS + (same[2:] * 4 + same[1:-1] * 2 + same[:-2])] = True
-    return np.flatnonzero(present)
+    return np.flatnonzero(present).astype(np.int32)
 
 
 def log_count_ratios(rows: list[np.ndarray], good: np.ndarray) -> np.ndarray:
@@ -91,7 +91,7 @@ def fit_margin(rows: list[np.ndarray], good: np.ndarray) -> Model:
     ones, and both classes count alike whatever their sizes.
     """
     ratios = log_count_ratios(rows, good)
-    values = [unit(ratios[r]) for r in rows]
+    values = [unit(ratios[r]).astype(np.float32) for r in rows]
     sign = np.where(good, 1.0, -1.0)
     cost = PENALTY * len(good) / (2 * np.where(good, good.sum(), (~good).sum()))
     weights, dual, ridge = np.zeros(SLOTS), np.zeros(len(rows)), 0.5 / cost
