@@ -20,22 +20,31 @@ MEAN_LINES = 4
 NO_ID = (1 << 63) - 1
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, also where functions over arrays repeat it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _chunks(lines: Column) -> Column:
     """The chunks of an array of lines, in order: their text and number of lines."""
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
+    return _once(lines, lambda lines: _once(
+        F.transform(lines, lambda line: F.xxhash64(line)),
+        lambda hashes: _once(_ends(hashes), lambda ends: _cut(lines, ends))))
 
-    def cut(ends: Column) -> Column:
-        def chunk(end: Column, k: Column) -> Column:
-            start = F.coalesce(F.get(ends, k - 1), F.lit(0))
-            return F.struct(F.array_join(F.slice(lines, start + 1, end - start), "\n").alias("text"),
-                            (end - start).alias("n_lines"))
-        return F.transform(ends, chunk)
 
+def _ends(hashes: Column) -> Column:
     def ends_chunk(i: Column) -> Column:
         rolled = F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i - 2))
-        return (i == F.size(lines)) | (F.pmod(rolled, F.lit(MEAN_LINES)) == 0)
-    ends = F.filter(F.sequence(F.lit(1), F.size(lines)), ends_chunk)
-    return F.element_at(F.transform(F.array(ends), cut), 1)
+        return (i == F.size(hashes)) | (F.pmod(rolled, F.lit(MEAN_LINES)) == 0)
+    return F.filter(F.sequence(F.lit(1), F.size(hashes)), ends_chunk)
+
+
+def _cut(lines: Column, ends: Column) -> Column:
+    def chunk(end: Column, k: Column) -> Column:
+        start = F.coalesce(F.get(ends, k - 1), F.lit(0))
+        return F.struct(F.array_join(F.slice(lines, start + 1, end - start), "\n").alias("text"),
+                        (end - start).alias("n_lines"))
+    return F.transform(ends, chunk)
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
