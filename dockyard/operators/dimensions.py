@@ -8,13 +8,12 @@ keeps every trusted shipment and swaps attributes for keys with left joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockyard.functions import dates
 from dockyard.functions.keys import surrogate_key
-from dockyard.operators.joins import (location_spellings, lookup_key,
-                                      lookup_location)
+from dockyard.operators.joins import location_spellings, lookup_location
 from dockyard.rules import DEFAULT_RULES, Rules
 
 FACT_COLUMNS = ["shipment_id", "shipment_date", "delivery_date", "shipment_date_key",
@@ -102,12 +101,16 @@ def calendar_key(day, rules: Rules = DEFAULT_RULES):
                   dates.date_key(day))
 
 
-def fact_shipments(trusted: DataFrame, carriers: DataFrame, statuses: DataFrame,
-                   reasons: DataFrame, places: DataFrame,
-                   rules: Rules = DEFAULT_RULES) -> DataFrame:
+def value_key(col: str) -> Column:
+    """The key of a value's dimension row; NULL has no key in the fact."""
+    return F.when(F.col(col).isNotNull(), surrogate_key(F.col(col)))
+
+
+def fact_shipments(trusted: DataFrame, places: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every trusted shipment with its seven foreign keys.
 
-    Carrier, status and reason keys come from left equi-joins; the place keys
+    Carrier, status and reason keys are computed from the value, as in their
+    dimensions, which hold every value of the trusted table; the place keys come
     from a left join on the exploded spellings of each place row (a bare city
     can match several rows, which multiplies the shipment); the calendar keys
     are computed from the date, since the calendar is a contiguous range of
@@ -122,12 +125,12 @@ def fact_shipments(trusted: DataFrame, carriers: DataFrame, statuses: DataFrame,
     ).withColumns({
         "shipment_date_key": calendar_key(F.col("shipment_date"), rules),
         "delivery_date_key": calendar_key(F.col("delivery_date"), rules),
+        "carrier_key": value_key("carrier"),
+        "status_key": value_key("status"),
+        "status_reason_key": value_key("status_reason"),
     })
-    out = lookup_key(base, carriers, "carrier", "carrier_key")
-    out = lookup_key(out, statuses, "status", "status_key")
-    out = lookup_key(out, reasons, "status_reason", "status_reason_key")
     spellings = location_spellings(places)
-    out = lookup_location(out, spellings, "origin", "origin_key")
+    out = lookup_location(base, spellings, "origin", "origin_key")
     out = lookup_location(out, spellings, "destination", "destination_key")
     return out.select(*FACT_COLUMNS)
 
@@ -145,5 +148,5 @@ def build_gold(trusted: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[str, Da
         "dim_status_reason": reasons,
         "dim_location": places,
         "dim_date": dim_date(spark, rules),
-        "fact_shipments": fact_shipments(trusted, carriers, statuses, reasons, places, rules),
+        "fact_shipments": fact_shipments(trusted, places, rules),
     }

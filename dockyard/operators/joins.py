@@ -1,27 +1,15 @@
-"""Lookup joins from the shipment fact to its dimensions.
+"""Lookup joins from the shipment fact to the place dimension.
 
-No join is forced to broadcast: Spark does so when a dimension's size in bytes
-allows, and otherwise shuffles and splits hot values. A dimension built from
-free text, such as the status reason with appended notes, grows with the data.
+No join is forced to broadcast: Spark does so when the dimension's size in bytes
+allows, and otherwise shuffles and splits hot values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup_key(df: DataFrame, dim: DataFrame, on: str, key: str,
-               dim_on: str | None = None) -> DataFrame:
-    """Left equi-join adding ``key`` where ``df[on]`` equals the dimension value.
-
-    NULL matches nothing, so a NULL attribute keeps a NULL key.
-    """
-    dim_on = dim_on or on
-    side = dim.select(F.col(dim_on).alias("_lk_value"), F.col(key).alias(key))
-    return df.join(side, F.col(on) == F.col("_lk_value"), "left").drop("_lk_value")
-
-
 def location_spellings(dim_location: DataFrame) -> DataFrame:
     """Each place-dimension row under the spellings a shipment may use for it.
 

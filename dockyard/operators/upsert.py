@@ -115,7 +115,5 @@ def refresh_fact(previous_fact: DataFrame, previous_places: DataFrame, merged: D
         by_destination.select("shipment_id")).distinct()
     kept = previous_fact.join(affected, "shipment_id", "left_anti")
     rebuilt_input = merged.join(affected, "shipment_id", "left_semi")
-    rebuilt = dimensions.fact_shipments(
-        rebuilt_input, gold["dim_carrier"], gold["dim_status"], gold["dim_status_reason"],
-        gold["dim_location"])
+    rebuilt = dimensions.fact_shipments(rebuilt_input, gold["dim_location"])
     return kept.unionByName(rebuilt)

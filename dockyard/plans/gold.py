@@ -32,9 +32,7 @@ def build_gold_tables(store: TableStore, trusted: DataFrame,
         "dim_date": dimensions.dim_date(spark, rules),
     }
     stored = {name: store.replace(name, df) for name, df in built.items()}
-    fact = dimensions.fact_shipments(
-        trusted, stored["dim_carrier"], stored["dim_status"], stored["dim_status_reason"],
-        stored["dim_location"], rules)
+    fact = dimensions.fact_shipments(trusted, stored["dim_location"], rules)
     stored["fact_shipments"] = store.replace("fact_shipments", fact)
     register_mart_views(store)
     return stored

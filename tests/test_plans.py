@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 
-from dockyard.operators import cleanse, reports
+from dockyard.operators import cleanse, dimensions, reports
 from dockyard.sources import feed as feedmod
 from dockyard.sources import tables
 
@@ -28,3 +28,9 @@ def test_silver_has_one_shuffle_after_deduplication(spark, sf001):
     plan = plan_text(cleanse.silver(feedmod.bronze(tables.feed(spark, sf001))))
     assert plan.count("Exchange hashpartitioning") == 2
     assert "Window" not in plan
+
+
+def test_fact_joins_only_places(spark, sf001):
+    trusted = tables.trusted(spark, sf001)
+    fact = dimensions.fact_shipments(trusted, dimensions.dim_location(trusted))
+    assert fact._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 2
