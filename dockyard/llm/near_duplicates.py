@@ -7,10 +7,11 @@ those that either has. No pair that links is missed:
 1. All shingles are put into one order, common ones last. If two sets link, they
    share some number of shingles among the first ones of both (a set's
    *prefix*). Documents whose prefix shares fewer are done; these are most.
-2. The shared shingles of the others are counted exactly, and by the same reason
-   the rarest few of them suffice. All documents that hold one of these go to
-   the cell named after the smallest holder. So linked documents always meet in some cell,
-   and a group of near copies, which shares many shingles, meets in few.
+2. Which shingles are shared is found by gathering the holders of each; the most
+   common ones count as shared without that. By the same reason the rarest few
+   of them suffice. All documents that hold one of these go to the cell named
+   after the smallest holder. So linked documents always meet in some cell, and
+   a group of near copies, which shares many shingles, meets in few.
 3. In a cell, each document searches the others' inverted lists for partners
    with enough shingles in common (DivideSkip): its short lists are merged,
    and only what survives is looked up in the long ones.
@@ -29,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockyard.llm.lexicon import ranges
@@ -42,6 +43,10 @@ COUNTERS = 1 << 16
 #: Linked sets of 100 shingles share 100 / SPARE_PART in their prefixes. A longer
 #: prefix costs more to send and leaves fewer documents that share it by chance.
 SPARE_PART = 10
+#: Share of the documents in which very common prefix shingles are looked for, how often
+#: one must occur there, and how many are kept. This decides which way a shingle is
+#: handled, never whether it counts.
+COMMON_SHARE, COMMON_COUNT, COMMON_SHINGLES = 0.02, 20, 100_000
 #: Shingles in a block of a cell.
 BLOCK_SHINGLES = 1_000_000
 #: Weight of a look-up against a merged entry in choosing how many lists count as long.
@@ -131,13 +136,30 @@ def _member(set_id_column: str) -> Column:
     return F.conv(F.hex(F.substring(set_id_column, 1, 7)), 16, 10).cast("long")
 
 
+def _common_shingles(sets: DataFrame) -> DataFrame:
+    """(shingle, n): prefix shingles so common that their holders must not meet in one task.
+
+    They count as shared without a look at their holders. At most COMMON_SHINGLES
+    rows, so every task can have them all; those left out are rare enough to gather.
+    """
+    seen = sets.sample(COMMON_SHARE, seed=0).select(F.explode("prefix").alias("shingle"))
+    top = (seen.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") >= COMMON_COUNT)
+           .orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES))
+    return F.broadcast(stored(top, "common-shingles"))
+
+
 def _cells(sets: DataFrame) -> DataFrame:
     """(member, cells): for each set that shares a prefix shingle, its cells and their blocks."""
+    common = _common_shingles(sets)
     entries = sets.select("member", "n_shingles", "least_shared", F.explode("prefix").alias("shingle"))
-    shared = (entries.groupBy("shingle")
-              .agg(F.min("member").alias("first"), F.max("member").alias("last"), F.count("*").alias("n"))
-              .where("first < last").select("shingle", "n"))
-    held = (entries.join(shared, "shingle").groupBy("member", "n_shingles", "least_shared")
+    holders_of = Window.partitionBy("shingle")
+    shared = (entries.join(common, "shingle", "left_anti")
+              .select("*", F.min("member").over(holders_of).alias("first"),
+                      F.max("member").over(holders_of).alias("last"),
+                      F.count("*").over(holders_of).alias("n"))
+              .where("first < last").drop("first", "last")
+              .unionByName(entries.join(common, "shingle")))
+    held = (shared.groupBy("member", "n_shingles", "least_shared")
             .agg(F.sort_array(F.collect_set(F.struct("n", "shingle"))).alias("held"))
             .where(F.size("held") >= F.col("least_shared")))
     # Of the shared shingles a partner has least_shared too, so one of these, the rarest.
