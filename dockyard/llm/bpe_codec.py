@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from dockyard.llm.lexicon import Lexicon, compile_lexicon, ranges
 from dockyard.llm.pretokens import (WITH_SPACES, Splitter, byte_letters, token_bytes,
                                     tokenizer_path)
-from dockyard.llm.tables import read_table
+from dockyard.llm.tables import most_frequent, read_table, stored
 
 TOKENIZER = "byte_bpe_50k.json"
 LEXICON_WORDS = 100_000
@@ -120,9 +120,9 @@ def word_counts(docs: DataFrame, definition: str) -> DataFrame:
 
 
 def build_lexicon(docs: DataFrame, definition: str, size: int = LEXICON_WORDS) -> bytes:
-    """The compiled transducer of the ``size`` most frequent words; ties go by the word."""
-    top = word_counts(docs, definition).orderBy(F.desc("n"), "word").limit(size)
-    words = [row.word for row in top.collect()]
+    """The compiled transducer of the most frequent words, at most ``size``, that occur more than once."""
+    repeated = stored(word_counts(docs, definition).where("n > 1"), "word-counts")
+    words = [row.word for row in most_frequent(repeated, size).collect()]
     return compile_lexicon(dict(zip(words, _splitter(definition).merge(words)))).tobytes()
 
 

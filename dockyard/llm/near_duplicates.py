@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockyard.llm.lexicon import ranges
-from dockyard.llm.tables import read_table, stored
+from dockyard.llm.tables import most_frequent, read_table, stored
 from dockyard.operators.components import component_roots
 
 #: Counters that order shingles by how common they are. Sums of many shingles
@@ -143,9 +143,8 @@ def _common_shingles(sets: DataFrame) -> DataFrame:
     rows, so every task can have them all; those left out are rare enough to gather.
     """
     seen = sets.sample(COMMON_SHARE, seed=0).select(F.explode("prefix").alias("shingle"))
-    top = (seen.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") >= COMMON_COUNT)
-           .orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES))
-    return F.broadcast(stored(top, "common-shingles"))
+    counts = seen.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") >= COMMON_COUNT)
+    return F.broadcast(most_frequent(stored(counts, "common-shingles"), COMMON_SHINGLES))
 
 
 def _cells(sets: DataFrame) -> DataFrame:

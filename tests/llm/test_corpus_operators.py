@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from dockyard.llm import (bpe_codec, decontamination, exact_dedup, line_dedup, near_duplicates,
-                          personal_data, quality, secrets, substring_dedup, token_counts)
+                          personal_data, quality, secrets, substring_dedup, tables, token_counts)
 
 WORDS = [f"{a}{b}{c}" for a in "bdgk" for b in "aeiou" for c in ("n", "r", "st", "é")]
 SCHEMA = "doc_id long, text string, lang string, score double, row_id long, doc string"
@@ -92,6 +92,20 @@ def test_near_copies(docs):
     assert near_duplicates.drop_near_copies(docs).columns == docs.columns
 
 
+def test_near_copies_with_common_shingles_only(docs, monkeypatch):
+    groups = {r.doc_id: r.component_id for r in near_duplicates.near_copy_groups(docs, 3, 90).collect()}
+    monkeypatch.setattr(near_duplicates, "COMMON_SHARE", 1.0)
+    monkeypatch.setattr(near_duplicates, "COMMON_COUNT", 1)
+    again = {r.doc_id: r.component_id for r in near_duplicates.near_copy_groups(docs, 3, 90).collect()}
+    assert again == groups
+
+
+def test_most_frequent(spark):
+    counts = spark.createDataFrame([("a", 900), ("b", 50), ("c", 50), ("d", 1)], "word string, n long")
+    found = {size: {r.word for r in tables.most_frequent(counts, size).collect()} for size in (0, 1, 2, 3, 9)}
+    assert found == {0: set(), 1: {"a"}, 2: {"a"}, 3: {"a", "b", "c"}, 9: {"a", "b", "c", "d"}}
+
+
 def test_blocks_find_the_links_of_one_search():
     sets = [near_duplicates.shingles(t, 3) for t in texts() if t and t.split()]
     whole = near_duplicates.search(sets, 90)
