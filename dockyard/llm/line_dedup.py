@@ -1,10 +1,10 @@
-"""Removal of multi-line chunks that repeat anywhere in the corpus.
+"""Removal of passages of two or more lines that stand anywhere earlier in the corpus.
 
-A document's lines are hashed, and a hash rolling over neighbouring line hashes
-chooses where chunks end. The boundaries depend on the lines alone, so a passage
-is cut alike wherever it stands, and lines inserted before it shift nothing.
-Chunks of two or more lines that occur more than once are compared byte by
-byte; the first occurrence stays and the others are removed.
+Every two neighbouring lines are looked up. A passage of several lines is repeated
+exactly if each two neighbours in it are, so this finds all of it, whatever its
+length, the text around it and its place. Only digests of the lines are compared:
+pairs with the same SHA-256 digest count as equal. The first occurrence of a pair
+stays, so of every line that is removed an earlier copy remains.
 """
 
 from __future__ import annotations
@@ -12,11 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockyard.llm.exact_dedup import hashed
 from dockyard.llm.tables import read_table
 
-#: A chunk ends after one line in so many, on average.
-MEAN_LINES = 4
 NO_ID = (1 << 63) - 1
 
 
@@ -25,68 +22,50 @@ def _once(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _chunks(lines: Column) -> Column:
-    """The chunks of an array of lines, in order: their text and number of lines."""
-    return _once(lines, lambda lines: _once(
-        F.transform(lines, lambda line: F.xxhash64(line)),
-        lambda hashes: _once(_ends(hashes), lambda ends: _cut(lines, ends))))
+def _lines(text: Column) -> Column:
+    return F.split(text, "\n", -1)
 
 
-def _ends(hashes: Column) -> Column:
-    def ends_chunk(i: Column) -> Column:
-        rolled = F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i - 2))
-        return (i == F.size(hashes)) | (F.pmod(rolled, F.lit(MEAN_LINES)) == 0)
-    return F.filter(F.sequence(F.lit(1), F.size(hashes)), ends_chunk)
+def _pairs(text: Column) -> Column:
+    """A digest of each line of a text with the line after it; none for a single line."""
+    return _once(F.transform(_lines(text), lambda line: F.sha2(line, 256)), lambda digests: F.zip_with(
+        F.slice(digests, 1, F.size(digests) - 1), F.slice(digests, 2, F.size(digests)),
+        lambda a, b: F.unhex(F.sha2(F.concat(a, b), 256))))
 
 
-def _cut(lines: Column, ends: Column) -> Column:
-    def chunk(end: Column, k: Column) -> Column:
-        start = F.coalesce(F.get(ends, k - 1), F.lit(0))
-        return F.struct(F.array_join(F.slice(lines, start + 1, end - start), "\n").alias("text"),
-                        (end - start).alias("n_lines"))
-    return F.transform(ends, chunk)
+def _without(text: Column, gone: Column) -> Column:
+    """The text without the lines at the places ``gone``."""
+    return _once(_lines(text), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i)), "\n"))
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     """doc_id, n_lines, n_removed and the remaining ``text`` of each document.
 
     The first occurrence is the one in the document with the smallest id, and
-    there the first by position. Rows under one id count as one document: if
-    they are repeated, each keeps the chunk. A document without an id comes
-    last. Null text stays null with no lines; empty text is one empty line.
+    there the first by position; one that overlaps it is no repetition. Rows equal
+    in id and text count as one document: each keeps the passage. Documents without
+    an id come last. Null text stays null with no lines; empty text is one empty line.
     """
-    cut = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"),
-                      _chunks(F.split("text", "\n", -1)).alias("chunks"))
-    owner = F.coalesce("doc_id", F.lit(NO_ID))
-    long = (cut.select(owner.alias("owner"), F.explode("chunks").alias("chunk"))
-            .where("chunk.n_lines > 1").select("owner", "chunk.text", hashed(F.col("chunk.text")).alias("id")))
-    # The smallest and the largest text of an identifier are equal only if all its texts are.
-    repeated = (long.groupBy("id")
-                .agg(F.count("*").alias("n"), F.min("owner").alias("owner"),
-                     F.min("text").alias("least"), F.max("text").alias("most"))
-                .where("n > 1 and least = most").select("id", "owner"))
-    ids = F.transform("chunks", lambda c: F.when(c.n_lines > 1, hashed(c.text)))
-    places = (cut.select("doc_id", "text_key", ids.alias("ids"))
-              .select("doc_id", "text_key", "ids", F.posexplode("ids").alias("place", "id"))
-              .where("id is not null")
-              .select("doc_id", "text_key", "place", "id",
-                      (F.array_position("ids", F.col("id")) == F.col("place") + 1).alias("first")))
-    again = places.join(repeated, "id").where(
-        ~(F.col("first") & (F.coalesce("doc_id", F.lit(NO_ID)) == F.col("owner"))))
-    removed = (again.groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("places"))
-               .select(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_text"), "places"))
-    joined = cut.join(removed, F.col("doc_id").eqNullSafe(F.col("of_id"))
-                      & (F.col("text_key") == F.col("of_text")), "left")
-    gone = F.coalesce("places", F.array().cast("array<int>"))
-    count = lambda chunks: F.aggregate(chunks, F.lit(0), lambda n, c: n + c.n_lines).cast("long")
-    kept = F.filter("chunks", lambda c, i: ~F.array_contains(gone, i))
-    return joined.select(
-        "doc_id", F.coalesce(count(F.col("chunks")), F.lit(0)).alias("n_lines"),
-        F.coalesce(count(F.col("chunks")) - count(kept), F.lit(0)).alias("n_removed"),
-        F.when(F.size(gone) > 0, F.array_join(F.transform(kept, lambda c: c.text), "\n"))
-        .otherwise(F.col("text")).alias("text"))
+    keyed = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(NO_ID)).alias("owner"),
+                        F.xxhash64("text").alias("text_key"))
+    pairs = keyed.select("owner", "text_key", F.posexplode(_pairs(F.col("text"))).alias("place", "id"))
+    repeated = (pairs.groupBy("id")
+                .agg(F.count("*").alias("n"), F.min(F.struct("owner", "text_key", "place")).alias("first"))
+                .where("n > 1").select("id", "first"))
+    again = pairs.join(repeated, "id").where(
+        (F.col("owner") != F.col("first.owner")) | (F.col("text_key") != F.col("first.text_key"))
+        | (F.col("place") > F.col("first.place") + 1))
+    removed = (again.groupBy("owner", "text_key").agg(F.collect_set("place").alias("places"))
+               .select("owner", "text_key",
+                       F.array_union("places", F.transform("places", lambda p: p + 1)).alias("gone")))
+    return keyed.join(removed, ["owner", "text_key"], "left").select(
+        "doc_id", F.coalesce(F.array_size(_lines(F.col("text"))), F.lit(0)).cast("long").alias("n_lines"),
+        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_removed"),
+        F.when(F.col("gone").isNull(), F.col("text"))
+        .otherwise(_without(F.col("text"), F.col("gone"))).alias("text"))
 
 
 def repeated_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the line chunks that stand elsewhere before it."""
+    """Every document without the passages of lines that stand elsewhere before it."""
     return drop_repeated_chunks(read_table(spark, data_dir, "documents").select("doc_id", "text"))
