@@ -6,7 +6,9 @@ random. Two Markov models give the chance of each character after the one
 before it, one for random strings and one for ordinary identifiers; a string
 whose log-likelihood ratio speaks for "random" is reported too. Both models are
 counted from labelled strings of the corpus itself: what the rules find, and
-plain words. All of it runs on built-in Spark functions.
+plain words and numbers. As what the rules find is mostly of one form, half of the
+first model stands for random strings of any other characters. All of it runs on
+built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -24,23 +26,30 @@ ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 RULES = {"assign": ASSIGN, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{24,}"}
 MIN_ASSIGNED = 6
 
-#: Strings that may be secrets of no fixed form, and the words they are compared with.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
-WORD = r"(?<![A-Za-z0-9+/_=-])[A-Za-z_-]{8,}+(?![0-9+/=])"
+#: Strings that may be secrets of no fixed form, and the words and numbers they are compared with.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}+"
+WORD = r"(?<![A-Za-z0-9+/_=-])(?:[A-Za-z_-]{8,}+|[0-9-]{8,}+)(?![A-Za-z0-9+/_=-])"
 RANDOM = "random"
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
 WIDTH = len(ALPHABET) + 1
+#: The kind of each character: none of the alphabet, capital, small letter, digit, sign.
+KINDS = "?" + "A" * 26 + "a" * 26 + "0" * 10 + "+" * 6
+#: Chance of each character after each other in random strings, of which half use one kind only.
+EVEN = [(1 / WIDTH + (a == b) / KINDS.count(b)) / 2 for a in KINDS for b in KINDS]
+#: Pairs that each character is taken to have had, spread as in EVEN, before any is counted.
+PRIOR_PAIRS = 10
 #: Labelled strings per class that the models are counted from.
 SAMPLE_STRINGS = 20_000
-#: Least mean log-likelihood ratio for each character of a reported string.
-MIN_RATIO = 0.5
+#: Least log-likelihood ratio of a reported string, and least mean for each of its pairs.
+#: Short strings have to differ more from words than long ones.
+MIN_TOTAL, MIN_RATIO = 10.0, 0.5
 
 SPANS = "array<struct<start:int,kind_no:int,end:int,kind:string,value:string>>"
 
 
-def _spans(text: Column, kind: str, kind_no: int, pattern: str) -> Column:
-    """All matches of a pattern as spans; offsets count code points, the end is exclusive.
+def _spans(text: Column, kind: str, kind_no: int, pattern: str, holds=lambda value: F.lit(True)) -> Column:
+    """The matches of a pattern that ``holds`` accepts; offsets count code points, the end is exclusive.
 
     The text between matches and the matches themselves alternate, so their
     lengths add up to each match's place.
@@ -54,7 +63,8 @@ def _spans(text: Column, kind: str, kind_no: int, pattern: str) -> Column:
         end = start + F.char_length(pair.value)
         span = F.struct(start.alias("start"), F.lit(kind_no).alias("kind_no"), end.alias("end"),
                         F.lit(kind).alias("kind"), pair.value.alias("value"))
-        return F.struct(end.alias("at"), F.concat(done.spans, F.array(span)).alias("spans"))
+        spans = F.when(holds(pair.value), F.concat(done.spans, F.array(span))).otherwise(done.spans)
+        return F.struct(end.alias("at"), spans.alias("spans"))
     none = F.array().cast(SPANS)
     start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
     return F.when(text.rlike(pattern), F.aggregate(pairs, start, add, lambda d: d.spans)).otherwise(none)
@@ -92,34 +102,35 @@ def labelled_strings(found: DataFrame, size: int = SAMPLE_STRINGS) -> DataFrame:
 
 
 def log_ratios(strings: DataFrame) -> list[float]:
-    """For each pair of characters, log of its chance in secrets over that in ordinary words.
+    """For each pair of characters, log of its chance in secrets over that in ordinary strings.
 
-    Counts are smoothed by one half. Without strings of both classes nothing is
-    known, and every pair speaks against a secret.
+    Without ordinary strings nothing is known, and every pair speaks against a secret.
     """
     codes = strings.select("is_secret", _codes(F.col("value")).alias("codes"))
     pairs = F.zip_with(F.slice("codes", 1, F.greatest(F.size("codes") - 1, F.lit(0))),
                        F.slice("codes", 2, F.size("codes")), lambda a, b: a * WIDTH + b)
     counted = (codes.select("is_secret", F.explode(pairs).alias("pair"))
                .groupBy("is_secret", "pair").count().collect())  # at most 2 * WIDTH ** 2 rows
-    counts = {True: [0.5] * WIDTH ** 2, False: [0.5] * WIDTH ** 2}
+    counts = {True: [0] * WIDTH ** 2, False: [0] * WIDTH ** 2}
     for row in counted:
         counts[row.is_secret][row.pair] += row["count"]
-    if len({row.is_secret for row in counted}) < 2:
+    if not any(counts[False]):
         return [-1.0] * WIDTH ** 2
-    after = {c: [math.log(sum(n[i:i + WIDTH])) for i in range(0, WIDTH ** 2, WIDTH)]
-             for c, n in counts.items()}
-    return [math.log(s) - after[True][i // WIDTH] - math.log(o) + after[False][i // WIDTH]
-            for i, (s, o) in enumerate(zip(counts[True], counts[False]))]
 
+    def chances(n: list[int]) -> list[float]:
+        after = [sum(n[i:i + WIDTH]) + PRIOR_PAIRS for i in range(0, WIDTH ** 2, WIDTH)]
+        return [(c + PRIOR_PAIRS * even) / after[i // WIDTH] for i, (c, even) in enumerate(zip(n, EVEN))]
+    return [math.log((secret + even) / 2) - math.log(ordinary)
+            for secret, even, ordinary in zip(chances(counts[True]), EVEN, chances(counts[False]))]
 
-def randomness(value: Column, ratios: list[float]) -> Column:
-    """The mean log-likelihood ratio of a string's character pairs."""
+
+def is_random(value: Column, ratios: list[float]) -> Column:
+    """Whether a string's character pairs speak for a random string."""
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
-    codes = _codes(value)
-    pairs = F.zip_with(F.slice(codes, 1, F.char_length(value) - 1),
-                       F.slice(codes, 2, F.char_length(value)), lambda a, b: a * WIDTH + b)
-    return F.aggregate(pairs, F.lit(0.0), lambda total, p: total + F.get(table, p)) / F.size(pairs)
+    codes, n_pairs = _codes(value), F.char_length(value) - 1
+    pairs = F.zip_with(F.slice(codes, 1, n_pairs), F.slice(codes, 2, n_pairs), lambda a, b: a * WIDTH + b)
+    total = F.aggregate(pairs, F.lit(0.0), lambda total, p: total + F.get(table, p))
+    return total >= F.greatest(F.lit(MIN_TOTAL), MIN_RATIO * n_pairs)
 
 
 def find_secrets(docs: DataFrame, sample_strings: int = SAMPLE_STRINGS) -> DataFrame:
@@ -132,9 +143,9 @@ def find_secrets(docs: DataFrame, sample_strings: int = SAMPLE_STRINGS) -> DataF
     ratios = log_ratios(labelled_strings(ruled, sample_strings))
 
     def is_new(span: Column) -> Column:
-        apart = ~F.exists("spans", lambda s: (s.start < span.end) & (span.start < s.end))
-        return apart & (randomness(span.value, ratios) >= MIN_RATIO)
-    random = F.filter(_spans(F.col("text"), RANDOM, len(RULES), CANDIDATE), is_new)
+        return ~F.exists("spans", lambda s: (s.start < span.end) & (span.start < s.end))
+    random = F.filter(_spans(F.col("text"), RANDOM, len(RULES), CANDIDATE,
+                             lambda value: is_random(value, ratios)), is_new)
     return ruled.select("doc_id", F.array_sort(F.concat("spans", random)).alias("spans"))
 
 

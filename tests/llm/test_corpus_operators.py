@@ -7,6 +7,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dockyard.llm import (bpe_codec, decontamination, exact_dedup, line_dedup, near_duplicates,
@@ -147,6 +148,22 @@ def test_secrets(spark):
     assert rows[2].spans == [] == rows[3].spans
 
 
+def test_random_strings_of_no_fixed_form(spark, data_root):
+    """Keys of 12 to 19 characters or of letters only are found, words that the models never saw aren't."""
+    # All made up for this test.
+    keys = ["q7Zk2Xv9Lw4T", "xK3vQz8RjW1mYp5B", "zqXvKjWpRgTbYhNcMd", "wqzxkvjpgfqzbnxcvkqjhw"]
+    folder = os.path.join(data_root, "sf0.1")
+    texts = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    seen, held_out = texts.where("doc_id % 4 > 0"), texts.where("doc_id % 4 = 0")
+    ratios = secrets.log_ratios(secrets.labelled_strings(
+        seen.withColumn("spans", secrets.rule_spans(F.col("text")))))
+    words = held_out.select(F.explode(F.regexp_extract_all("text", F.lit(secrets.WORD), F.lit(0))).alias("word"))
+    assert words.count() > 100_000 and words.where(secrets.is_random(F.col("word"), ratios)).count() < 5
+    made = spark.createDataFrame([(-1, "é " + " and ".join(keys) + " 4111 2024-01-10")], "doc_id long, text string")
+    found = secrets.find_secrets(seen.unionByName(made)).where("doc_id = -1").first().spans
+    assert [(s.kind, s.value) for s in found] == [(secrets.RANDOM, key) for key in keys]
+
+
 def test_repeated_line_chunks(spark):
     block = "\n".join(prose(i, 5) for i in range(40))
     frame = spark.createDataFrame([(1, "top\n" + block), (2, block + "\nend"), (3, None), (4, "")],
