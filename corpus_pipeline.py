@@ -35,10 +35,17 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their token ids, and whether decoding gives the text back."""
-    path = tokenizer_path(bpe_codec.TOKENIZER)
-    both = bpe_codec.decode_documents(bpe_codec.encode_documents(docs, path), path)
-    return both.withColumn("intact", F.coalesce("text", F.lit("")) == F.col("decoded")).drop("decoded")
+    """The documents with their ``token_ids``, and ``intact``: whether decoding gives the text back.
+
+    Existing columns of these two names are replaced.
+    """
+    rest = F.struct(*[c for c in docs.columns if c != "text"])
+    encoded = bpe_codec.encode_documents(docs.select(rest.alias("doc"), "text"),
+                                         tokenizer_path(bpe_codec.TOKENIZER))
+    kept = [F.col("text" if c == "text" else f"doc.`{c}`") for c in docs.columns
+            if c not in ("token_ids", "intact")]
+    return encoded.select(*kept, "token_ids",
+                          (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("intact"))
 
 
 STAGES = [

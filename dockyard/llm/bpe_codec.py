@@ -19,13 +19,14 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockyard.llm.lexicon import Lexicon, compile_lexicon, ranges
 from dockyard.llm.pretokens import (WITH_SPACES, Splitter, byte_letters, token_bytes,
                                     tokenizer_path)
-from dockyard.llm.tables import most_frequent, read_table, stored
+from dockyard.llm.tables import most_frequent, read_table, shipped_file, stored
 
 TOKENIZER = "byte_bpe_50k.json"
 LEXICON_WORDS = 100_000
@@ -127,19 +128,21 @@ def build_lexicon(docs: DataFrame, definition: str, size: int = LEXICON_WORDS) -
 
 
 def encode_documents(docs: DataFrame, path: str, lexicon_size: int = LEXICON_WORDS) -> DataFrame:
-    """``docs`` with a column ``token_ids``: the ids of each whole text.
+    """``docs`` with the columns ``token_ids``, the ids of each whole text, and ``decoded``, their text.
 
-    A null or empty text has no ids. An existing column ``token_ids`` is replaced.
+    A null or empty text has no ids and decodes to empty text. Existing columns of these names are
+    replaced. Both come from one pass, as a second one would need as many Python workers again.
     """
     definition = Path(path).read_text(encoding="utf-8")
     # Bounded by lexicon_size words of at most 64 bytes each.
-    lexicon = docs.sparkSession.sparkContext.broadcast(
-        build_lexicon(docs, definition, lexicon_size))
-    kept = [c for c in docs.columns if c != "token_ids"]
-    schema = docs.select(*kept).withColumn("token_ids", F.lit(None).cast("array<int>")).schema
+    lexicon = shipped_file(docs.sparkSession, build_lexicon(docs, definition, lexicon_size), "lexicon")
+    kept = [c for c in docs.columns if c not in ("token_ids", "decoded")]
+    schema = docs.select(*kept, F.lit(None).cast("array<int>").alias("token_ids"),
+                         F.lit(None).cast("string").alias("decoded")).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition, Lexicon.mapped(lexicon.value))
+        encoder = Encoder(definition, Lexicon.mapped(SparkFiles.get(lexicon)))
+        table = decoding_table(definition)
         for batch in batches:
             done = 0
             for texts in _blocks(batch.column("text").to_pylist()):
@@ -148,7 +151,8 @@ def encode_documents(docs: DataFrame, path: str, lexicon_size: int = LEXICON_WOR
                 ids, counts = encoder.encode(texts)
                 ends = np.cumsum([0, *counts]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.astype(np.int32)))
-                yield pa.record_batch([*part.columns, lists], [*kept, "token_ids"])
+                decoded = pa.array([decode(ids[a:b].tolist(), table) for a, b in zip(ends, ends[1:])], pa.string())
+                yield pa.record_batch([*part.columns, lists, decoded], [*kept, "token_ids", "decoded"])
     return docs.select(*kept).mapInArrow(encode, schema)
 
 
@@ -166,22 +170,20 @@ def decoding_table(definition: str) -> dict[int, bytes]:
 
 
 def decode_documents(encoded: DataFrame, path: str) -> DataFrame:
-    """``encoded`` with a column ``decoded``: the text of each row's ``token_ids``."""
+    """``encoded`` with a column ``decoded``: the text of each row's ``token_ids``, null for null."""
     definition = Path(path).read_text(encoding="utf-8")
 
     @F.pandas_udf("string")
     def decoded(ids: pd.Series) -> pd.Series:
         table = decoding_table(definition)
-        return ids.map(lambda each: decode(each.tolist(), table))
+        return ids.map(lambda each: None if each is None else decode(each.tolist(), table))
     return encoded.withColumn("decoded", decoded("token_ids"))
 
 
 def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of the text decoded from them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    path = tokenizer_path(TOKENIZER)
-    both = decode_documents(encode_documents(docs, path).drop("text"), path)
-    return both.select(
+    return encode_documents(docs, tokenizer_path(TOKENIZER)).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -8,8 +8,6 @@ integers, which tasks map into memory and read only where words lead them.
 
 from __future__ import annotations
 
-import mmap
-import tempfile
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -71,13 +69,9 @@ class Lexicon:
             array[a:b] for a, b in zip(cuts[:-1], cuts[1:]))
 
     @classmethod
-    def mapped(cls, data: bytes) -> Lexicon:
-        """A lexicon whose array is mapped from an unnamed file, which goes with the process."""
-        with tempfile.TemporaryFile() as file:
-            file.write(data)
-            file.flush()
-            pages = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        return cls(np.frombuffer(pages, np.int64))
+    def mapped(cls, path: str) -> Lexicon:
+        """A lexicon whose array is mapped from a file, so that all workers of a machine share its pages."""
+        return cls(np.memmap(path, np.int64, "r"))
 
     def find(self, words: list[str]) -> np.ndarray:
         """The rank of each word among the lexicon's words, or -1 for a word it doesn't hold."""

@@ -282,12 +282,16 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group, whole rows as they came: the first as the rows are stored."""
+    """One document of each group, whole rows as they came: the one with the smallest doc_id.
+
+    Documents without an id come last; of rows repeated under one id the first stored one stays.
+    """
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row_id"),
                               F.struct(*docs.columns).alias("doc")), "documents")
-    groups = near_copy_groups(rows.select(F.col("row_id").alias("doc_id"), "doc.text"), words, percent)
+    place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row_id")
+    groups = near_copy_groups(rows.select(place.alias("doc_id"), "doc.text"), words, percent)
     # Stored, so that Spark knows its size and sends it to the long rows if that is small.
-    copies = stored(groups.where("doc_id != component_id").select(F.col("doc_id").alias("row_id")), "copies")
+    copies = stored(groups.where("doc_id != component_id").select("doc_id.row_id"), "copies")
     return rows.join(copies, "row_id", "left_anti").select("doc.*")
 
 

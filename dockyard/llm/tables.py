@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def shipped_file(spark: SparkSession, data: bytes, purpose: str) -> str:
+    """The name under which ``SparkFiles.get`` finds ``data`` as a file, one on each machine."""
+    name = f"{purpose}-{uuid.uuid4().hex}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(fresh_dir(spark, purpose), name)
+    stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path)
+    stream.write(bytearray(data))
+    stream.close()
+    spark.sparkContext.addFile(path.toString())
+    return name
+
+
 def most_frequent(counts: DataFrame, size: int) -> DataFrame:
     """At most ``size`` rows of ``counts``, those with the largest ``n``.
 

@@ -65,8 +65,11 @@ def test_personal_data_spans():
 def test_token_counts_and_codec_equal_the_library(spark, data_dir):
     counts = by_id(token_counts.document_token_counts(spark, data_dir))
     path = bpe_codec.tokenizer_path(bpe_codec.TOKENIZER)
-    encoded = bpe_codec.decode_documents(
-        bpe_codec.encode_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), path, 20), path)
+    encoded = bpe_codec.encode_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), path, 20)
+    again = bpe_codec.decode_documents(encoded.withColumnRenamed("decoded", "before"), path)
+    assert again.where("decoded = before").count() == encoded.count()
+    nulls = bpe_codec.decode_documents(encoded.select(F.lit(None).cast("array<int>").alias("token_ids")), path)
+    assert nulls.where("decoded is null").count() == encoded.count()
     words = Tokenizer.from_file(bpe_codec.tokenizer_path(token_counts.TOKENIZER))
     units = Tokenizer.from_file(path)
     for row in encoded.collect():
