@@ -1,10 +1,10 @@
-"""Removal of passages of two or more lines that stand anywhere earlier in the corpus.
+"""Removal of passages of lines that stand anywhere earlier in the corpus.
 
-Every two neighbouring lines are looked up. A passage of several lines is repeated
-exactly if each two neighbours in it are, so this finds all of it, whatever its
-length, the text around it and its place. Only digests of the lines are compared:
-pairs with the same SHA-256 digest count as equal. The first occurrence of a pair
-stays, so of every line that is removed an earlier copy remains.
+A document is cut into chunks of 2 to 16 lines. A rolling hash over each line and the one
+before it says where a chunk ends, so equal passages are cut alike whatever stands before
+them. Chunks whose hash occurs once are done. The others are compared byte by byte, and of
+equal chunks the first stays, so whatever is removed stood in full somewhere else before.
+Lines at a passage's edges that share a chunk with other text stay.
 """
 
 from __future__ import annotations
@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 from dockyard.llm.tables import read_table
 
 NO_ID = (1 << 63) - 1
+MIN_LINES, MAX_LINES = 2, 16
+#: One in so many lines may end a chunk.
+MEAN_LINES = 2
+#: Over one letter for each line, ``e`` where a chunk may end: a chunk. Only a document's last may be shorter.
+CHUNK = rf"(.{{{MIN_LINES - 1},{MAX_LINES - 1}}}?)e|(.{{0,{MAX_LINES - 1}}})."
 
 
 def _once(value: Column, use) -> Column:
@@ -22,50 +27,60 @@ def _once(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _lines(text: Column) -> Column:
-    return F.split(text, "\n", -1)
+def _last_lines(lines: Column) -> Column:
+    """A letter for each line, ``|`` for the last of a chunk; the hash of two lines allows an end after them."""
+    may_end = _once(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: F.array_join(F.transform(
+        hashes, lambda h, i: F.when(F.pmod(F.xxhash64(F.get(hashes, i - 1), h), F.lit(MEAN_LINES)) == 0, "e")
+        .otherwise("-")), ""))
+    return F.regexp_replace(may_end, CHUNK, "$1$2|")
 
 
-def _pairs(text: Column) -> Column:
-    """A digest of each line of a text with the line after it; none for a single line."""
-    return _once(F.transform(_lines(text), lambda line: F.sha2(line, 256)), lambda digests: F.zip_with(
-        F.slice(digests, 1, F.size(digests) - 1), F.slice(digests, 2, F.size(digests)),
-        lambda a, b: F.unhex(F.sha2(F.concat(a, b), 256))))
+def _chunks(text: Column) -> Column:
+    """The chunks of a text. Each line has one more letter in front, which tells whether a chunk starts there."""
+    def marked(lines: Column) -> Column:
+        starts = F.split(F.concat(F.lit("|"), _last_lines(lines)), "")
+        return F.array_join(F.zip_with(lines, F.slice(starts, 1, F.size(lines)), lambda line, start: F.concat(
+            F.when(start == "|", "-").otherwise("+"), line)), "\n")
+    return F.split(_once(F.split(text, "\n", -1), marked), "\n-", -1)
 
 
 def _without(text: Column, gone: Column) -> Column:
-    """The text without the lines at the places ``gone``."""
-    return _once(_lines(text), lambda lines: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i)), "\n"))
+    """The text without the chunks at the places ``gone``."""
+    left = _once(_chunks(text), lambda chunks: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), gone), lambda i: F.concat(
+            F.when(i > 0, "-").otherwise(""), F.get(chunks, i))), "\n"))
+    return F.regexp_replace(left, "(^|\n)[+-]", "$1")
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     """doc_id, n_lines, n_removed and the remaining ``text`` of each document.
 
-    The first occurrence is the one in the document with the smallest id, and
-    there the first by position; one that overlaps it is no repetition. Rows equal
-    in id and text count as one document: each keeps the passage. Documents without
-    an id come last. Null text stays null with no lines; empty text is one empty line.
+    The first of equal chunks is the one in the document with the smallest id, and there
+    the first by position. Rows equal in id and text count as one document: each keeps the
+    chunk. Documents without an id come last. Null text stays null with no lines; empty text
+    is one empty line.
     """
     keyed = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(NO_ID)).alias("owner"),
                         F.xxhash64("text").alias("text_key"))
-    pairs = keyed.select("owner", "text_key", F.posexplode(_pairs(F.col("text"))).alias("place", "id"))
-    repeated = (pairs.groupBy("id")
-                .agg(F.count("*").alias("n"), F.min(F.struct("owner", "text_key", "place")).alias("first"))
-                .where("n > 1").select("id", "first"))
-    again = pairs.join(repeated, "id").where(
-        (F.col("owner") != F.col("first.owner")) | (F.col("text_key") != F.col("first.text_key"))
-        | (F.col("place") > F.col("first.place") + 1))
-    removed = (again.groupBy("owner", "text_key").agg(F.collect_set("place").alias("places"))
-               .select("owner", "text_key",
-                       F.array_union("places", F.transform("places", lambda p: p + 1)).alias("gone")))
+    chunks = keyed.select("owner", "text_key", F.posexplode(_chunks(F.col("text"))).alias("place", "chunk")).where(
+        F.contains("chunk", F.lit("\n"))).withColumn("chunk", F.regexp_replace("chunk", "^-", "")).withColumn(
+        "chunk_key", F.xxhash64("chunk"))
+    repeated = chunks.groupBy("chunk_key").count().where("count > 1").select("chunk_key")
+    suspects = chunks.join(repeated, "chunk_key")
+    here = F.struct("owner", "text_key", "place")
+    firsts = suspects.groupBy("chunk_key", "chunk").agg(F.min(here).alias("first"))
+    again = suspects.join(firsts, ["chunk_key", "chunk"]).where(here != F.col("first"))
+    n_lines = (F.regexp_count("chunk", F.lit("\n")) + 1).alias("n_lines")
+    removed = again.groupBy("owner", "text_key").agg(F.collect_set(F.struct("place", n_lines)).alias("gone")).select(
+        "owner", "text_key", F.col("gone.place").alias("gone"),
+        F.aggregate("gone", F.lit(0), lambda n, c: n + c["n_lines"]).alias("n_removed"))
     return keyed.join(removed, ["owner", "text_key"], "left").select(
-        "doc_id", F.coalesce(F.array_size(_lines(F.col("text"))), F.lit(0)).cast("long").alias("n_lines"),
-        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_removed"),
+        "doc_id", F.coalesce(F.array_size(F.split("text", "\n", -1)), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
         F.when(F.col("gone").isNull(), F.col("text"))
         .otherwise(_without(F.col("text"), F.col("gone"))).alias("text"))
 
 
 def repeated_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages of lines that stand elsewhere before it."""
+    """Every document without the chunks of lines that stand elsewhere before it."""
     return drop_repeated_chunks(read_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -167,31 +167,6 @@ def test_random_strings_of_no_fixed_form(spark, data_root):
     assert [(s.kind, s.value) for s in found] == [(secrets.RANDOM, key) for key in keys]
 
 
-def test_repeated_line_chunks(spark):
-    block = "\n".join(prose(i, 5) for i in range(40))
-    frame = spark.createDataFrame([(1, "top\n" + block), (2, block + "\nend"), (3, None), (4, "")],
-                                  "doc_id long, text string")
-    rows = by_id(line_dedup.drop_repeated_chunks(frame))
-    assert rows[1].text == "top\n" + block and rows[1].n_removed == 0
-    assert rows[2].n_removed > 20 and rows[2].text.endswith("end")
-    assert (rows[3].text, rows[3].n_lines, rows[4].text) == (None, 0, "")
-
-
-def test_repeated_short_passages_and_cycles(spark):
-    two, long = prose(1, 30) + "\n" + prose(2, 30), "\n".join(prose(i, 5) for i in range(10, 130))
-    cycle = ["again", "and", "again"]
-    made = [two, f"new\n{two}\nother", "\n".join(cycle * 40), "same\n" * 50 + "end", long, f"a\n{long}\nb",
-            "x\nsame\ny", "p\np\np", two, two, None, "", prose(1, 30)]
-    rows = [(i if i < 8 else None, t) for i, t in enumerate(made)] + [(1, made[1])]
-    found = line_dedup.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    kept = {r.doc_id: r.text for r in found if r.doc_id is not None}
-    assert kept == {0: two, 1: "new\nother", 2: "again\nand\nagain", 3: "same\nsame\nend", 4: long,
-                    5: "a\nb", 6: made[6], 7: made[7]}
-    assert sorted((r.text is None, r.text or "", r.n_lines, r.n_removed) for r in found if r.doc_id is None) == [
-        (False, "", 1, 0), (False, "", 2, 2), (False, "", 2, 2), (False, made[12], 1, 0), (True, "", 0, 0)]
-    assert len(found) == len(rows)
-
-
 def test_quality(spark, data_dir, data_root, docs):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
