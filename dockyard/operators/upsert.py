@@ -87,32 +87,37 @@ def touched_months(trusted: DataFrame, winners: DataFrame) -> DataFrame:
 
 def changed_ids(previous: DataFrame, merged: DataFrame) -> DataFrame:
     """Ids whose merged row is new or differs from the previous row in any column."""
-    old = previous.select(*SILVER_COLUMNS).withColumn("_h", F.hash(*SILVER_COLUMNS))
-    new = merged.select(*SILVER_COLUMNS).withColumn("_h", F.hash(*SILVER_COLUMNS))
-    joined = new.alias("n").join(old.alias("o"), "shipment_id", "left")
+    old = previous.select(*SILVER_COLUMNS, F.lit(True).alias("_known"))
+    joined = merged.select(*SILVER_COLUMNS).alias("n").join(old.alias("o"), "shipment_id", "left")
     same = F.lit(True)
     for c in SILVER_COLUMNS[1:]:
         same = same & F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
-    differs = F.col("o._h").isNull() | ~same
+    differs = F.col("_known").isNull() | ~same
     return joined.where(differs).select("shipment_id")
 
 
-def refresh_fact(previous_fact: DataFrame, previous_places: DataFrame, merged: DataFrame,
-                 changed: DataFrame, gold: dict[str, DataFrame]) -> DataFrame:
-    """The fact over ``merged`` from the old fact, rebuilding only rows that can differ.
+def affected_ids(previous_places: DataFrame, merged: DataFrame, changed: DataFrame,
+                 places: DataFrame) -> DataFrame:
+    """Ids of shipments whose fact rows can differ.
 
     A row can differ when its shipment changed, or when one of its places is a
     spelling of a place-dimension row that was added or removed (a new row for
     a bare city adds matches to unchanged shipments).
     """
     old_spell = location_spellings(previous_places).select("location_key", "_spelling")
-    new_spell = location_spellings(gold["dim_location"]).select("location_key", "_spelling")
+    new_spell = location_spellings(places).select("location_key", "_spelling")
     delta = old_spell.exceptAll(new_spell).unionByName(new_spell.exceptAll(old_spell))
     touched_places = delta.select(F.col("_spelling").alias("_place")).distinct()
     by_origin = merged.join(touched_places, F.col("origin") == F.col("_place"), "left_semi")
     by_destination = merged.join(touched_places, F.col("destination") == F.col("_place"), "left_semi")
-    affected = changed.unionByName(by_origin.select("shipment_id")).unionByName(
+    return changed.unionByName(by_origin.select("shipment_id")).unionByName(
         by_destination.select("shipment_id")).distinct()
+
+
+def refresh_fact(previous_fact: DataFrame, previous_places: DataFrame, merged: DataFrame,
+                 changed: DataFrame, gold: dict[str, DataFrame]) -> DataFrame:
+    """The fact over ``merged`` from the old fact, rebuilding only rows that can differ."""
+    affected = affected_ids(previous_places, merged, changed, gold["dim_location"])
     kept = previous_fact.join(affected, "shipment_id", "left_anti")
     rebuilt_input = merged.join(affected, "shipment_id", "left_semi")
     rebuilt = dimensions.fact_shipments(rebuilt_input, gold["dim_location"])

@@ -60,6 +60,24 @@ def parse_landed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze_of(spark, data_dir)
 
 
+def import_files_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each landed file brought, read by its own header.
+
+    Records of accepted files are stored as bronze; refused files are stored as they came.
+    """
+    feed, out = tables.feed(spark, data_dir), fresh_dir(spark, "import")
+    layouts = feedmod.file_layouts(feed)
+    records, refused = feedmod.by_header(feed, layouts)
+    write_parquet(refused, f"{out}/refused")
+    bronze = spark.read.parquet(write_parquet(records, f"{out}/bronze"))
+    brought = bronze.groupBy("source_file").agg(
+        F.count("*").alias("records"), F.min("shipment_date").alias("first_shipment_date"),
+        F.max("shipment_date").alias("last_shipment_date"), F.sum("shipping_cost").alias("total_cost"))
+    return layouts.join(brought, "source_file", "left").select(
+        "source_file", "layout", F.coalesce("records", F.lit(0)).alias("records"),
+        "first_shipment_date", "last_shipment_date", "total_cost")
+
+
 def malformed_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed data lines that are not nine-field records."""
     return feedmod.malformed_lines(tables.feed(spark, data_dir))

@@ -17,11 +17,18 @@ GOLD_TABLES = DIMENSIONS + ["fact_shipments"]
 
 def build_gold_tables(store: TableStore, trusted: DataFrame,
                       rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
+    """Replace the five dimensions and the fact, and define both marts as views of this session."""
+    stored = store_gold_tables(store, trusted, rules)
+    register_mart_views(store)
+    return stored
+
+
+def store_gold_tables(store: TableStore, trusted: DataFrame,
+                      rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
     """Replace the five dimensions, then the fact built from the stored dimensions.
 
     Each table is replaced whole and atomically. The fact reads the stored
-    dimensions, so it never recomputes them, and its dimension joins broadcast
-    only what a row count proves small.
+    dimensions, so it never recomputes them.
     """
     spark = trusted.sparkSession
     built = {
@@ -34,7 +41,6 @@ def build_gold_tables(store: TableStore, trusted: DataFrame,
     stored = {name: store.replace(name, df) for name, df in built.items()}
     fact = dimensions.fact_shipments(trusted, stored["dim_location"], rules)
     stored["fact_shipments"] = store.replace("fact_shipments", fact)
-    register_mart_views(store)
     return stored
 
 

@@ -42,7 +42,12 @@ def load_quarantine_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_trusted(store: TableStore, bronze: DataFrame) -> DataFrame:
-    """Merge bronze into the stored trusted table and publish the result atomically.
+    """Merge bronze into the stored trusted table; returns the whole merged table."""
+    return merge_winners(store, upsert.upsert_winners(bronze))
+
+
+def merge_winners(store: TableStore, winners: DataFrame) -> DataFrame:
+    """Merge the latest row of each arrived id into the trusted table and publish the result atomically.
 
     The table is kept in shipment-month parts. A merge rewrites only the
     months its winners enter or leave (new arrivals cluster in recent
@@ -51,7 +56,6 @@ def upsert_trusted(store: TableStore, bronze: DataFrame) -> DataFrame:
     the whole merged table.
     """
     current = store.read(TRUSTED)
-    winners = upsert.upsert_winners(bronze)
     month = upsert.shipment_month(F.col("shipment_date"))
     if store.part_folders(TRUSTED) is None:
         return store.replace_parts(TRUSTED, upsert.apply_winners(current, winners), month, None)

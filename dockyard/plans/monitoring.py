@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockyard.operators import cleanse, linkage, monitoring, profiling
+from dockyard.operators import cleanse, linkage, monitoring, places, profiling
 from dockyard.plans.cleansing import BRONZE_CTE_SQL, bronze_of
 from dockyard.plans.sql_text import rate_sql
 from dockyard.session import fresh_dir
@@ -191,3 +191,8 @@ FROM landed_files m FULL JOIN flanded l ON m.source_file = l.source_file
 LEFT JOIN fstats s ON s.source_file = coalesce(m.source_file, l.source_file)
 WHERE m.loaded_at IS NULL
 """
+
+
+def misspelt_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places in the feed that are probably misspelt, with the spelling meant."""
+    return places.misspelt_places(places.place_counts(bronze_of(spark, data_dir)))

@@ -38,9 +38,29 @@ def data_lines(feed: DataFrame) -> DataFrame:
 NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
-def _typed(fields: Column) -> list[Column]:
+#: How a file's header names its columns: in the agreed order, in another one, or not as expected.
+AGREED, REORDERED, REFUSED = "agreed", "reordered", "refused"
+
+
+def header_layout(header: Column) -> Column:
+    """``layout`` of a header line, and ``places``: where it has each of the nine fields, from 0.
+
+    A header must name the nine fields, each once and spelt exactly so. Any other one, and null,
+    is refused.
+    """
+    fields = csv_line.raw_fields(header)
+    names = csv_line.unquote_all(fields)
+    places = F.array(*[F.coalesce(F.array_position(names, name), F.lit(0)).cast("int") - 1 for name in FEED_FIELDS])
+    complete = csv_line.is_well_formed(fields, len(FEED_FIELDS)) & (F.array_min(places) >= 0)
+    in_order = places == F.array(*[F.lit(i) for i in range(len(FEED_FIELDS))])
+    layout = F.when(complete & in_order, AGREED).when(complete, REORDERED).otherwise(REFUSED)
+    return F.struct(layout.alias("layout"), places.alias("places"))
+
+
+def _typed(fields: Column, places: Column | None = None) -> list[Column]:
     """Bronze types of the nine fields: ISO shipment date, numeric cost, the rest text."""
-    values = {name: csv_line.unquote(F.get(fields, i)) for i, name in enumerate(FEED_FIELDS)}
+    values = {name: csv_line.unquote(F.get(fields, F.lit(i) if places is None else F.coalesce(F.get(places, F.lit(i)), F.lit(i))))
+              for i, name in enumerate(FEED_FIELDS)}
     out = []
     for name in FEED_FIELDS:
         value = values[name]
@@ -52,15 +72,20 @@ def _typed(fields: Column) -> list[Column]:
     return out
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, places: Column | None = None) -> DataFrame:
     """Well-formed lines of a de-duplicated line set as typed bronze rows.
 
+    ``places`` says where each line has the nine fields; without it, or where it is null, they
+    stand in the agreed order.
+
     Each line yields zero or one record through a generator: the split is
     computed once in the projection below it, and later filters on record
     fields cannot be pushed below a generator, so they never re-run the split.
     """
-    split = lines.select(*LANDING_COLUMNS, csv_line.raw_fields(F.col("line")).alias("_fields"))
-    record = F.struct(*[F.col(c) for c in LANDING_COLUMNS], *_typed(F.col("_fields")))
+    split = lines.select(*LANDING_COLUMNS, csv_line.raw_fields(F.col("line")).alias("_fields"),
+                         *([] if places is None else [places.alias("_places")]))
+    record = F.struct(*[F.col(c) for c in LANDING_COLUMNS],
+                      *_typed(F.col("_fields"), None if places is None else F.col("_places")))
     ok = csv_line.is_well_formed(F.col("_fields"), len(FEED_FIELDS))
     none = F.array().cast("array<struct<" + ",".join(f"{c}:{t}" for c, t in _RECORD_TYPES) + ">>")
     return split.select(F.inline(F.when(ok, F.array(record)).otherwise(none)))
@@ -71,6 +96,23 @@ def bronze(feed: DataFrame) -> DataFrame:
     return parse_lines(data_lines(feed))
 
 
+def file_layouts(feed: DataFrame) -> DataFrame:
+    """source_file, ``layout`` and ``places`` of each landed file, read from its line 1."""
+    headers = feed.groupBy("source_file").agg(F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header"))
+    return headers.select("source_file", header_layout(F.col("header")).alias("h")).select("source_file", "h.*")
+
+
+def by_header(feed: DataFrame, layouts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bronze records of the accepted files, each read by its own header, and the lines of refused ones.
+
+    Only files out of the agreed order are looked up, so the join stays small.
+    """
+    unusual = layouts.where(F.col("layout") != AGREED)
+    lines = data_lines(feed).join(unusual, "source_file", "left")
+    refused = F.coalesce(F.col("layout") == REFUSED, F.lit(False))
+    return parse_lines(lines.where(~refused), F.col("places")), lines.where(refused).select(*LANDING_COLUMNS, "line")
+
+
 def malformed_lines(feed: DataFrame) -> DataFrame:
     """Data lines that do not split into nine fields or end in an open quote."""
     return malformed_of(data_lines(feed))

@@ -10,6 +10,7 @@ FEED = "shipment_feed"
 TRUSTED = "trusted_shipments"
 MANIFEST = "landed_files"
 CHECK_RULES = "check_rules"
+LANE_PROMISES = "lane_promises"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -40,3 +41,7 @@ def manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CHECK_RULES)
+
+
+def lane_promises(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, LANE_PROMISES)

@@ -24,6 +24,7 @@ def spark():
     work = tempfile.mkdtemp(prefix="dockyard-tests-")
     session = build_session("local[4]", "dockyard-tests", 4, extra={
         "spark.checkpoint.dir": work,
+        "spark.sql.warehouse.dir": os.path.join(work, "warehouse"),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.executorEnv.PYTHONPATH": ROOT,
     })

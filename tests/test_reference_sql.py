@@ -14,10 +14,10 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from dockyard.plans import cleansing, gold, monitoring, reporting
+from dockyard.plans import cleansing, gold, monitoring, reporting, service
 
-MODULES = [cleansing, gold, monitoring, reporting]
-TABLES = ["shipment_feed", "trusted_shipments", "landed_files", "check_rules", "orders"]
+MODULES = [cleansing, gold, monitoring, reporting, service]
+TABLES = ["shipment_feed", "trusted_shipments", "landed_files", "check_rules", "lane_promises", "orders"]
 
 
 def cases():
