@@ -1,13 +1,10 @@
-"""Record linkage: connected components of bronze records describing one shipment.
+"""Record linkage: connected components of records describing one shipment.
 
 Two records are linked when their normalised ids are equal (not NULL) or when
 their shipment details (date, cost, trimmed carrier, origin and destination,
-all present) are equal. Components are found by min-label propagation: every
-record starts with its own row key as label; each round, every id group and
-every detail group takes the smallest label among its members, and each
-record takes the smallest label of its two groups. Rounds repeat until no
-label changes; group minimums are aggregations (combined map-side), and the
-labels are checkpointed each round to keep the plan short.
+all present) are equal. An id and details found together in a record are linked,
+so the graph has ids and details as nodes, not records: a junk id shared by very
+many records is one node. Its components then name the records' groups.
 """
 
 from __future__ import annotations
@@ -16,53 +13,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockyard.functions.ids import normalize_id
+from dockyard.operators.components import component_roots
 from dockyard.rules import DEFAULT_RULES, Rules
 
 
 def _link_keys(bronze: DataFrame, rules: Rules) -> DataFrame:
-    parts = [F.col("shipment_date"), F.col("shipping_cost"), F.trim("carrier"),
-             F.trim("origin"), F.trim("destination")]
-    complete = parts[0].isNotNull()
-    for p in parts[1:]:
-        complete = complete & p.isNotNull()
-    return bronze.select(
-        "source_file", "line_no",
-        normalize_id(F.col("shipment_id"), rules).alias("_id"),
-        F.when(complete, F.struct(*[p.alias(f"d{i}") for i, p in enumerate(parts)])).alias("_det"),
-    ).withColumn("_label", F.struct("source_file", "line_no"))
-
-
-def connected_components(bronze: DataFrame, rules: Rules = DEFAULT_RULES,
-                         checkpoint_every: int = 1) -> DataFrame:
-    """Each bronze record with the smallest (source_file, line_no) of its component."""
-    nodes = _link_keys(bronze, rules).checkpoint(eager=True)
-    rounds = 0
-    while True:
-        by_id = nodes.where(F.col("_id").isNotNull()).groupBy("_id").agg(
-            F.min("_label").alias("_l_id"))
-        by_det = nodes.where(F.col("_det").isNotNull()).groupBy("_det").agg(
-            F.min("_label").alias("_l_det"))
-        joined = nodes.join(by_id, "_id", "left").join(by_det, "_det", "left")
-        updated = joined.select(
-            "source_file", "line_no", "_id", "_det",
-            F.least("_label", F.coalesce("_l_id", "_label"), F.coalesce("_l_det", "_label"))
-            .alias("_label"), F.col("_label").alias("_old"))
-        rounds += 1
-        updated = updated.checkpoint(eager=True) if rounds % checkpoint_every == 0 else updated
-        changed = updated.where(F.col("_label") != F.col("_old")).limit(1).count()
-        nodes = updated.drop("_old")
-        if changed == 0:
-            return nodes
+    """Each record with its id, both nodes as text (null if missing), and the node it is found by."""
+    details = F.struct("shipment_date", "shipping_cost", *[F.trim(c).alias(c) for c in ("carrier", "origin", "destination")])
+    keyed = bronze.select("source_file", "line_no", normalize_id(F.col("shipment_id"), rules).alias("id"),
+                          details.alias("details"))
+    complete = F.lit(True)
+    for c in ("shipment_date", "shipping_cost", "carrier", "origin", "destination"):
+        complete = complete & F.col(f"details.{c}").isNotNull()
+    nodes = keyed.select("source_file", "line_no", "id",
+                         F.when(F.col("id").isNotNull(), F.to_json(F.struct("id"))).alias("id_node"),
+                         F.when(complete, F.to_json("details")).alias("details_node"))
+    return nodes.withColumn("node", F.coalesce(
+        "id_node", "details_node", F.to_json(F.struct("source_file", "line_no"))))
 
 
 def record_linkage_components(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per record: its component root, the component size and distinct ids in it."""
-    nodes = connected_components(bronze, rules)
-    sizes = nodes.groupBy("_label").agg(
-        F.count(F.lit(1)).alias("group_size"),
-        F.count_distinct("_id").alias("group_ids"))
-    return nodes.join(sizes, "_label").select(
-        "source_file", "line_no",
-        F.col("_label.source_file").alias("root_file"),
-        F.col("_label.line_no").alias("root_line"),
-        "group_size", "group_ids")
+    """Per record: the first record of its component, the component's size and distinct ids."""
+    records = _link_keys(bronze, rules)
+    roots = component_roots(records.select("id_node", "details_node").dropna().distinct())
+    found = records.groupBy("node").agg(
+        F.min(F.struct("source_file", "line_no")).alias("first"), F.count("*").alias("n"), F.max("id").alias("id"))
+    placed = found.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = placed.groupBy("root").agg(
+        F.min("first").alias("first"), F.sum("n").alias("group_size"), F.count("id").alias("group_ids"))
+    by_node = placed.select("node", "root").join(groups, "root").drop("root")
+    return records.join(by_node, "node").select(
+        "source_file", "line_no", F.col("first.source_file").alias("root_file"),
+        F.col("first.line_no").alias("root_line"), "group_size", "group_ids")
