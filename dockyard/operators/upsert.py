@@ -18,6 +18,7 @@ from dockyard.functions.text import map_status, passes_lifecycle
 from dockyard.operators import dimensions
 from dockyard.operators.cleanse import SILVER_COLUMNS, to_money
 from dockyard.operators.joins import location_spellings
+from dockyard.operators.quality import Rule
 from dockyard.rules import DEFAULT_RULES, Rules
 
 
@@ -42,6 +43,16 @@ def upsert_candidates(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     ).withColumns({"created_at": F.col("shipment_date"), "updated_at": F.col("delivery_date")})
 
 
+def broken_rules(rules: list[Rule]) -> Column:
+    """The ids of the not-null and accepted-values rules that a row breaks, in ascending order."""
+    broken = []
+    for rule in rules:
+        value = F.col(rule.column_name)
+        fails = value.isNull() if rule.test == "not_null" else ~value.cast("string").isin(*(rule.accepted_values or ()))
+        broken.append(F.when(fails, F.lit(rule.rule_id).cast("long")))
+    return F.array_sort(F.array_distinct(F.array_compact(F.array(*broken)))) if broken else F.array().cast("array<bigint>")
+
+
 def latest_per_id(candidates: DataFrame) -> DataFrame:
     """The latest arrival per id (landed_at, then source_file, then line_no, largest wins)."""
     payload = [c for c in SILVER_COLUMNS if c != "shipment_id"]

@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dockyard.functions.keys import surrogate_key
-from dockyard.operators import dimensions, monitoring, upsert
+from dockyard.operators import dimensions, monitoring, quality, upsert
 from dockyard.operators.joins import location_spellings
 from dockyard.plans.cleansing import bronze_of, cleansing_run
 from dockyard.plans.gold import build_gold_tables
@@ -77,6 +77,36 @@ def incremental_upsert_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_trusted(store, bronze_of(spark, data_dir))
 
 
+def merge_checked(store: TableStore, bronze: DataFrame, rules: DataFrame) -> DataFrame:
+    """Merge the records of ``bronze`` that break no declared error rule; returns those held back.
+
+    Held-back records are stored with the ids of the rules they break. So is one row of
+    counts for the run (bronze records, candidates, held back, merged), taken while the tables are
+    written, so that nothing is read again for them.
+    """
+    applied = [r for r in quality.read_rules(rules.where((F.col("model") == TRUSTED) & (F.col("severity") == "error")))
+               if r.test in ("not_null", "accepted_values")]
+    landed, checked, latest = Observation(), Observation(), Observation()
+    candidates = upsert.upsert_candidates(bronze.observe(landed, F.count("*").alias("bronze"))).withColumn(
+        "broken_rules", upsert.broken_rules(applied))
+    held = F.size("broken_rules") > 0
+    stored = store.replace("candidates", candidates.observe(
+        checked, F.count("*").alias("candidates"), F.count_if(held).alias("held_back")))
+    winners = upsert.latest_per_id(stored.where(~held)).select(*upsert.SILVER_COLUMNS)
+    merged = merge_winners(store, store.replace("arrivals", winners.observe(latest, F.count("*").alias("merged"))))
+    counts = landed.get | checked.get | latest.get
+    store.replace("run_counts", store.spark.createDataFrame(
+        [tuple(counts.values())], ", ".join(f"{name} long" for name in counts)))
+    known = merged.select("shipment_id", F.lit(True).alias("in_trusted"))
+    return store.replace("held_back", stored.where(held).join(known, "shipment_id", "left").select(
+        "source_file", "line_no", "shipment_id", "broken_rules", F.coalesce("in_trusted", F.lit(False)).alias("in_trusted")))
+
+
+def checked_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed into the trusted table; returns the records held back for breaking a rule."""
+    return merge_checked(trusted_store(spark, data_dir), bronze_of(spark, data_dir), tables.check_rules(spark, data_dir))
+
+
 def refresh_gold(store: TableStore, previous_trusted: DataFrame, merged: DataFrame) -> DataFrame:
     """Bring stored gold tables in line with ``merged``; returns the stored fact.
 
@@ -113,15 +143,17 @@ def resume_pending_loads(spark: SparkSession, manifest_store: TableStore, feed:
     Returns the files loaded in this run.
     """
     manifest = manifest_store.read("landed_files")
-    pending = monitoring.pending_file_loads(manifest, feed).select("source_file")
+    arrived = monitoring.pending_file_loads(manifest, feed).select("source_file", F.col("arrived_at").alias("_arrived"))
+    pending = arrived.select("source_file")
     pending_lines = feed.join(pending, "source_file", "left_semi")
     records = feedmod.bronze(pending_lines).withColumn("load_file", F.md5("source_file"))
     (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_file").parquet(bronze_table))
     now = dt.datetime.now(dt.timezone.utc)
     # A loaded file that the manifest didn't list gets a row, or it would stay pending.
-    marked = manifest.join(pending.withColumn("_now", F.lit(now)), "source_file", "full")
-    stamped = marked.withColumn("loaded_at", F.coalesce("loaded_at", "_now")).drop("_now")
+    marked = manifest.join(arrived.withColumn("_now", F.lit(now)), "source_file", "full")
+    stamped = marked.withColumns({"loaded_at": F.coalesce("loaded_at", "_now"),
+                                  "arrived_at": F.coalesce("arrived_at", "_arrived")})
     manifest_store.replace("landed_files", stamped.select(*manifest.columns))
     return pending
 

@@ -30,16 +30,6 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def latest_per_key(changes: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """The last change per key by ``order`` (ascending; the last wins)."""
-    payload = [c for c in changes.columns if c not in keys]
-    last = changes.groupBy(*keys).agg(F.max(F.struct(*order, *[c for c in payload if c not in order]))
-                                      .alias("_last"))
-    return last.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in payload])
-
-
-
-
 def trigger_options(available_now: bool) -> dict:
     """``availableNow`` processes everything present, then stops; else a 10 s cadence."""
     return {"availableNow": True} if available_now else {"processingTime": "10 seconds"}

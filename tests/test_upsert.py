@@ -7,7 +7,7 @@ import tempfile
 
 from dockyard.operators import dimensions, upsert
 from dockyard.plans.gold import build_gold_tables
-from dockyard.plans.maintenance import TRUSTED, refresh_gold, upsert_trusted
+from dockyard.plans.maintenance import TRUSTED, merge_checked, refresh_gold, upsert_trusted
 from dockyard.sources import feed as feedmod
 from dockyard.sources import tables
 from dockyard.sources.sinks import TableStore
@@ -77,3 +77,27 @@ def test_upsert_rewrites_only_touched_months(spark, sf001):
     assert set(after) == set(folders)
     row = merged.where(f"shipment_id = '{moved}'").first()
     assert str(row["shipment_date"]) == "2026-03-02" and row["status"] == "Delivered"
+
+
+def test_records_that_break_a_rule_are_held_back(spark, sf0001):
+    """An older sound record wins over a newer one held back; without rules nothing is."""
+    from tests.conftest import csv_record, feed_frame
+    lines = [csv_record("S7654321", "2026-03-01", None, "PENDING", carrier="Kestrel Parcel"),
+             csv_record("S7654321", "2026-03-01", "2026-03-04", "DELIVERED", carrier=None),
+             csv_record("S7654322", "2026-03-01", "2026-03-04", "RETURNED", carrier=None)]
+    bronze = feedmod.bronze(feed_frame(spark, lines))
+    schema = tables.check_rules(spark, sf0001).schema
+    rules = spark.createDataFrame([
+        {"rule_id": 9, "model": TRUSTED, "column_name": "carrier", "test": "not_null", "severity": "error"},
+        {"rule_id": 3, "model": TRUSTED, "column_name": "status", "test": "accepted_values", "severity": "error",
+         "accepted_values": ["Pending", "Delivered"]},
+        {"rule_id": 1, "model": TRUSTED, "column_name": "carrier", "test": "not_null", "severity": "warn"}], schema)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="wh-"))
+    store.ensure(TRUSTED, tables.table_path(sf0001, tables.TRUSTED))
+    held = merge_checked(store, bronze, rules)
+    assert sorted((r.line_no, r.shipment_id, r.broken_rules, r.in_trusted) for r in held.collect()) == [
+        (3, "S7654321", [9], True), (4, "S7654322", [3, 9], False)]
+    assert [r.status for r in store.read(TRUSTED).where("shipment_id = 'S7654321'").collect()] == ["Pending"]
+    assert store.read("run_counts").first().asDict() == {"bronze": 3, "candidates": 3, "held_back": 2, "merged": 1}
+    assert merge_checked(store, bronze, rules.limit(0)).count() == 0
+    assert store.read(TRUSTED).where("shipment_id like 'S765432%'").count() == 2
