@@ -13,6 +13,8 @@ source_file and line_no, which makes the choice deterministic.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,8 +84,8 @@ def quarantine_with_reasons(bronze: DataFrame, rules: Rules = DEFAULT_RULES) ->
         *ROW_KEY, "shipment_id", "missing_date", "invalid_id", "repeated_id")
 
 
-def staging_rows(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Staging rows with their bronze row key and landing time.
+def staging_rows(bronze: DataFrame, rules: Rules = DEFAULT_RULES, carried: Sequence[str] = ()) -> DataFrame:
+    """Staging rows with their bronze row key, landing time and the ``carried`` bronze columns.
 
     Status maps by its upper-case form (untrimmed); rows with a complete
     lifecycle are normalised, then the earliest row of each id is kept with
@@ -100,6 +102,7 @@ def staging_rows(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         F.trim("failure_reason").alias("status_reason"),
         F.trim("carrier").alias("carrier"),
         "shipping_cost",
+        *carried,
     )
     payload = [c for c in normalised.columns if c not in ORDER and c != ID]
     firsts = first_per_key(normalised, ID, ORDER, payload)
@@ -133,9 +136,9 @@ def silver_from_staging(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     })
 
 
-def silver_rows(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Silver rows keeping the bronze row key of the staging row they came from."""
-    return silver_from_staging(staging_rows(bronze, rules), rules)
+def silver_rows(bronze: DataFrame, rules: Rules = DEFAULT_RULES, carried: Sequence[str] = ()) -> DataFrame:
+    """Silver rows keeping the bronze row key and ``carried`` columns of the row they came from."""
+    return silver_from_staging(staging_rows(bronze, rules, carried), rules)
 
 
 def silver(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockyard.operators import cleanse
+from dockyard.operators import audit, cleanse
 from dockyard.rules import DEFAULT_RULES, Rules
 from dockyard.session import fresh_dir
 from dockyard.sources import csv_files
@@ -100,6 +100,11 @@ def silver_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["silver"])
 
 
+def cleansing_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each value that cleansing changed, with the landed line its trusted record came from."""
+    return audit.changed_values(bronze_of(spark, data_dir))
+
+
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleanse.layer_counts(bronze_of(spark, data_dir))
 

@@ -13,6 +13,7 @@ from dockyard.operators import dimensions, monitoring, quality, upsert
 from dockyard.operators.joins import location_spellings
 from dockyard.plans.cleansing import bronze_of, cleansing_run
 from dockyard.plans.gold import build_gold_tables
+from dockyard.plans.publishing import quoted, text_literal
 from dockyard.session import fresh_dir
 from dockyard.sources import feed as feedmod
 from dockyard.sources import tables
@@ -21,24 +22,30 @@ from dockyard.sources.sinks import TableStore, load_files
 TRUSTED = "trusted_shipments"
 
 
-def load_to_table(spark: SparkSession, files: str, table_dir: str, table_name: str) -> DataFrame:
-    """Load written Parquet files into a table once each; one row of load figures."""
-    loaded, in_table = load_files(spark, files, table_dir)
+def load_to_table(spark: SparkSession, files: str, table_name: str, schema: str = "default") -> DataFrame:
+    """Load written Parquet files into a table of the catalog once each; one row of load figures."""
+    loaded, in_table = load_files(spark, files, f"{quoted(schema)}.{table_name}")
     return spark.createDataFrame(
-        [(table_name, int(loaded), int(in_table))],
-        "table_name string, rows_loaded bigint, rows_in_table bigint")
+        [(table_name, loaded, in_table)], "table_name string, rows_loaded bigint, rows_in_table bigint")
+
+
+def run_schema(spark: SparkSession) -> str:
+    """A new schema whose tables lie in the work folder, for one run over a data folder."""
+    path = fresh_dir(spark, "schemas")
+    name = f"run_{path.rsplit('/', 1)[-1]}"
+    spark.sql(f"CREATE SCHEMA {name} LOCATION {text_literal(path)}")
+    return name
 
 
 def load_silver_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    paths = cleansing_run(spark, data_dir)
-    return load_to_table(spark, paths["silver"], fresh_dir(spark, "tables/trusted_shipments"),
-                         TRUSTED)
+    """Cleanse the feed and load the silver files into a named table of a new schema."""
+    return load_to_table(spark, cleansing_run(spark, data_dir)["silver"], TRUSTED, run_schema(spark))
 
 
 def load_quarantine_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    paths = cleansing_run(spark, data_dir)
-    return load_to_table(spark, paths["quarantine"],
-                         fresh_dir(spark, "tables/quarantine_shipments"), "quarantine_shipments")
+    """Cleanse the feed and load the quarantine files into a named table of a new schema."""
+    return load_to_table(spark, cleansing_run(spark, data_dir)["quarantine"], "quarantine_shipments",
+                         run_schema(spark))
 
 
 def upsert_trusted(store: TableStore, bronze: DataFrame) -> DataFrame:

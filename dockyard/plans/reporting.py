@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockyard.operators import reports
+from dockyard.operators import cube, reports
 from dockyard.plans.sql_text import money_mean_sql, money_rate_sql, rate_sql
 from dockyard.sources import tables
 
@@ -13,6 +13,11 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.kpi_summary(tables.trusted(spark, data_dir))
 
 
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery figures by month, carrier and destination, with every subtotal."""
+    return cube.dashboard_cube(tables.trusted(spark, data_dir))
+
+
 def failures_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.failures_by_reason(tables.trusted(spark, data_dir))
 
@@ -285,3 +290,15 @@ FROM (SELECT trim(split_part(status_reason, ' - ', 1), ' ') AS category,
       FROM trusted_shipments WHERE {_FAILED})
 GROUP BY category
 """
+
+DASHBOARD_CUBE_SQL = f"""
+WITH t AS (SELECT *, date_trunc('month', shipment_date)::DATE AS month_start,
+                  status = 'Failed' AS failed, status = 'Delivered' AS delivered FROM trusted_shipments)
+SELECT grouping(month_start) = 1 AS all_months, month_start, grouping(carrier) = 1 AS all_carriers, carrier,
+       grouping(destination) = 1 AS all_destinations, destination, count(*) AS total_shipments,
+       count(*) FILTER (failed) AS failed_shipments, count(*) FILTER (delivered) AS delivered_shipments,
+       {rate_sql("count(*) FILTER (failed)", "count(*)")} AS failure_rate,
+       sum(shipping_cost) FILTER (failed) AS failed_cost,
+       quantile_disc(delivery_date - shipment_date, 0.5) FILTER (delivered) AS median_lead_days
+FROM t GROUP BY CUBE (month_start, carrier, destination)
+"""

@@ -6,15 +6,15 @@ works on a local disk, HDFS or an object store.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _COMMITS = "_commits"
-_MANIFEST = "_manifest"
 _PART = "part"
+#: Partition column of tables filled by ``load_files``: which load brought the rows.
+LOAD = "load_no"
 
 
 def write_parquet(df: DataFrame, path: str) -> str:
@@ -29,11 +29,6 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     fs, jpath = _fs(spark, path)
@@ -194,30 +189,29 @@ class TableStore:
             self.publish(name, initial_path)
 
 
-def load_files(spark: SparkSession, source: str, table_dir: str) -> tuple[int, int]:
-    """Append the Parquet files under ``source`` to the table at ``table_dir``, once each.
+def load_files(spark: SparkSession, source: str, table: str) -> tuple[int, int]:
+    """Append the Parquet files under ``source`` to the catalog table ``table``, once each.
 
-    Each source file lands in its own partition (``load_file``, a hash of its
-    path) written with dynamic partition overwrite, so a file loaded again
-    replaces its own rows instead of adding them. A manifest of loaded files is
-    appended after the data; files already in it are skipped. A run stopped
-    between the two steps is repaired by the next run. Returns (rows loaded
-    now, rows in the table afterwards).
+    The table is made on the first load, beside ``<table>_files``, which lists the files
+    loaded. A load fills one partition (``load_no``) and then lists its files, in one file of
+    its own. A load stopped in between has its partition replaced by the next one, so nothing is
+    loaded twice. Returns (rows loaded now, rows in the table afterwards). Two loads
+    of one table must not run at the same time.
     """
-    rows = spark.read.parquet(source).withColumn("_file", F.col("_metadata.file_path"))
-    manifest_path = f"{table_dir.rstrip('/')}/{_MANIFEST}"
-    if _exists(spark, manifest_path):
-        done = spark.read.parquet(manifest_path).select(F.col("file_path").alias("_file"))
-        rows = rows.join(done, "_file", "left_anti")
-    tagged = rows.withColumn("load_file", F.md5("_file"))
-    (tagged.drop("_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_file").parquet(table_dir))
-    loaded = tagged.groupBy(F.col("_file").alias("file_path")).agg(
-        F.count(F.lit(1)).alias("rows")).withColumn(
-        "loaded_at", F.lit(dt.datetime.now(dt.timezone.utc)))
-    counts = loaded.collect()
-    if counts:
-        spark.createDataFrame(counts, loaded.schema).write.mode("append").parquet(manifest_path)
-    rows_loaded = sum(r["rows"] for r in counts)
-    rows_in_table = spark.read.parquet(table_dir).count() if _exists(spark, table_dir) else 0
-    return rows_loaded, rows_in_table
+    rows = spark.read.parquet(source)
+    manifest = f"{table}_files"
+    if not spark.catalog.tableExists(table):
+        rows.limit(0).withColumn(LOAD, F.lit(0)).write.partitionBy(LOAD).saveAsTable(table)
+    if not spark.catalog.tableExists(manifest):
+        spark.createDataFrame([], f"file_path string, rows long, {LOAD} int").write.saveAsTable(manifest)
+    done = spark.table(manifest)
+    load_no = (done.agg(F.max(LOAD)).first()[0] or 0) + 1
+    new = rows.withColumn("_file", F.col("_metadata.file_path")).join(
+        done.select(F.col("file_path").alias("_file")), "_file", "left_anti")
+    columns = [c for c in spark.table(table).columns if c != LOAD]
+    spark.sql(f"INSERT OVERWRITE {table} PARTITION ({LOAD} = {load_no}) SELECT * FROM {{new}}",
+              new=new.select(*[F.col(f"`{c}`") for c in columns]))
+    (new.groupBy("_file").agg(F.count("*"), F.lit(load_no)).coalesce(1)
+     .write.mode("append").insertInto(manifest))
+    loaded = spark.table(manifest).where(F.col(LOAD) == load_no).agg(F.sum("rows")).first()[0]
+    return loaded or 0, spark.table(table).count()

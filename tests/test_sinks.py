@@ -5,34 +5,39 @@ from __future__ import annotations
 import os
 import tempfile
 
+from dockyard.plans import cleansing, maintenance
 from dockyard.sources.sinks import TableStore, load_files
 
 
 def test_load_files_once(spark):
-    root = tempfile.mkdtemp(prefix="sinks-")
-    src = os.path.join(root, "src")
+    src = os.path.join(tempfile.mkdtemp(prefix="sinks-"), "src")
     spark.range(100).repartition(4).write.parquet(src)
-    table = os.path.join(root, "table")
-    assert load_files(spark, src, table) == (100, 100)
-    assert load_files(spark, src, table) == (0, 100)
+    assert load_files(spark, src, "loaded_once") == (100, 100)
+    assert load_files(spark, src, "loaded_once") == (0, 100)
     spark.range(100, 130).coalesce(1).write.mode("append").parquet(src)
-    assert load_files(spark, src, table) == (30, 130)
-    assert spark.read.parquet(table).select("id").distinct().count() == 130
+    assert load_files(spark, src, "loaded_once") == (30, 130)
+    assert spark.newSession().table("loaded_once").select("id").distinct().count() == 130
+    assert spark.table("loaded_once_files").agg({"rows": "sum"}).first()[0] == 130
 
 
 def test_interrupted_load_is_repaired(spark):
-    root = tempfile.mkdtemp(prefix="sinks-")
-    src = os.path.join(root, "src")
+    src = os.path.join(tempfile.mkdtemp(prefix="sinks-"), "src")
     spark.range(50).repartition(3).write.parquet(src)
-    table = os.path.join(root, "table")
-    load_files(spark, src, table)
-    # A stop after the data write but before the manifest append: drop the manifest.
-    manifest = os.path.join(table, "_manifest")
-    for name in os.listdir(manifest):
-        os.remove(os.path.join(manifest, name))
-    os.rmdir(manifest)
-    loaded, in_table = load_files(spark, src, table)
-    assert (loaded, in_table) == (50, 50)
+    load_files(spark, src, "interrupted")
+    # A stop after the rows were written but before their files were listed.
+    spark.sql("DROP TABLE interrupted_files")
+    assert load_files(spark, src, "interrupted") == (50, 50)
+    spark.range(50, 60).write.mode("append").parquet(src)
+    spark.sql("INSERT INTO interrupted PARTITION (load_no = 2) SELECT id FROM range(50, 55)")
+    assert load_files(spark, src, "interrupted") == (10, 60)
+
+
+def test_loads_report_the_named_table(spark, sf0001):
+    silver = maintenance.load_silver_to_table(spark, sf0001).first()
+    assert silver.table_name == "trusted_shipments"
+    assert silver.rows_loaded == silver.rows_in_table == cleansing.silver_shipments(spark, sf0001).count()
+    refused = maintenance.load_quarantine_to_table(spark, sf0001).first()
+    assert refused.rows_in_table == cleansing.quarantine_shipments(spark, sf0001).count()
 
 
 def test_table_store_versions(spark):
