@@ -134,11 +134,35 @@ def test_repeated_passages(spark, data_dir):
 
 
 def test_benchmark_passages(spark, data_dir, docs):
+    """Against a search for every window at every place, with one block and with many."""
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet").union(spark.createDataFrame(
+        [("long", prose(5, 6000)[9000:20000]), ("one", "word"), ("c", f"{prose(2, 12)} x"), ("7", "One")],
+        "item_id string, text string"))
+    items = [(r.item_id or "", words) for r in benchmark.collect() if (words := decontamination.words_of(r.text))]
+    windows = [(i, w[k:k + 10]) for i, w in items for k in range(max(1, len(w) - 9))]
+    hits = {}
+    for row in docs.where("doc_id is not null").distinct().collect():
+        words, hit, ids = decontamination.words_of(row.text), set(), set()
+        places = {}
+        for k, word in enumerate(words):
+            places.setdefault(word, []).append(k)
+        for item, window in windows:
+            for k in places.get(window[0], []):
+                if words[k:k + len(window)] == window:
+                    hit |= set(range(k, k + len(window)))
+                    ids.add(item)
+        hits[row.doc_id] = (len(words), len(hit), sorted(ids))
+    for nodes in (decontamination.BLOCK_NODES, 15_000):
+        found = decontamination.benchmark_hits(docs, benchmark, block_nodes=nodes)
+        assert found.columns == [*docs.columns, "benchmark_hits"] and found.count() == docs.count()
+        for row in found.where("doc_id is not null").collect():
+            h = row.benchmark_hits
+            assert (h.n_words, h.n_hit, h["items"]) == hits[row.doc_id]
+            inside = [w for s in h.spans for w in decontamination.words_of(row.text[s.start:s.end])]
+            assert len(inside) == h.n_hit
+    assert hits[12][1] > 1000 and hits[7][2] == ["one"]
     rows = by_id(decontamination.benchmark_contamination(spark, data_dir))
     assert [(rows[i].n_hit, rows[i].n_items) for i in (4, 8, 9, 11)] == [(0, 0), (2, 1), (40, 1), (80, 1)]
-    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    in_blocks = decontamination.benchmark_hits(docs.select("doc_id", "text"), benchmark, block_chars=1)
-    assert {r.doc_id for r in in_blocks.where("benchmark_hits.n_hit > 0").collect()} == {8, 9, 10, 11}
 
 
 def test_secrets(spark):
