@@ -85,19 +85,22 @@ def _codes(value: Column) -> Column:
 
 
 def labelled_strings(found: DataFrame, size: int = SAMPLE_STRINGS) -> DataFrame:
-    """(value, is_secret): at most ``size`` strings of each class, those with the smallest hashes.
+    """(value, is_secret): at most ``size`` strings of each class.
 
-    ``found`` holds doc_id, text and the rules' ``spans``.
+    Strings are dealt to ``size`` places by their hashes and each place keeps the one with the
+    smallest. Every task does this for its own strings first, so no task sees those of all
+    documents. ``found`` holds doc_id, text and the rules' ``spans``.
     """
     secret = F.transform("spans", lambda s: F.when(
         s.kind == "assign", F.regexp_extract(s.value, ASSIGN, 2)).otherwise(s.value))
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
 
     def sample(values: Column, is_secret: bool) -> DataFrame:
-        each = found.select("doc_id", F.posexplode(values).alias("place", "value"))
-        return (each.select(F.xxhash64("doc_id", "place", "value").alias("order"), "value")
-                .orderBy("order", "value").limit(size)
-                .select("value", F.lit(is_secret).alias("is_secret")))
+        each = found.select("doc_id", F.posexplode(values).alias("at", "value")).select(
+            F.xxhash64("doc_id", "at", "value").alias("order"), "value")
+        return (each.groupBy(F.pmod("order", F.lit(size)).alias("place"))
+                .agg(F.min(F.struct("order", "value")).alias("first"))
+                .select("first.value", F.lit(is_secret).alias("is_secret")))
     return sample(secret, True).unionByName(sample(words, False))
 
 
