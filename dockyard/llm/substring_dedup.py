@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from dockyard.llm.exact_dedup import hashed
 from dockyard.llm.fm_index import FMIndex
-from dockyard.llm.tables import read_table, stored
+from dockyard.llm.tables import most_frequent, read_table, stored
 
 WINDOW = 35
 ANCHOR = 8
@@ -40,6 +40,8 @@ ANCHOR = 8
 SHARD_WORDS = 2_000_000
 #: Longest sequence of words that an index can search at once.
 DEPTH = 64
+#: How many of the most common repeated anchors are sent to all tasks.
+COMMON_ANCHORS = 100_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -92,9 +94,12 @@ def _member() -> Column:
 def _with_repeated_anchors(docs: DataFrame, described: DataFrame) -> DataFrame:
     """(key, text, anchors, places) of the documents that hold anchors occurring more than once."""
     anchors = described.select("member", F.explode("anchors").alias("anchor"))
-    repeated = (anchors.groupBy("anchor").agg(F.min("member").alias("place"), F.count("*").alias("n"))
-                .where("n > 1").select("anchor", "place"))
-    held = (anchors.join(repeated, "anchor").groupBy("member")
+    repeated = stored(anchors.groupBy("anchor").agg(F.min("member").alias("place"), F.count("*").alias("n"))
+                      .where("n > 1"), "repeated-anchors")
+    # The holders of a very common anchor must not meet in one task, so all tasks get its row.
+    common = F.broadcast(most_frequent(repeated, COMMON_ANCHORS).drop("n"))
+    rest = anchors.join(common, "anchor", "left_anti").join(repeated.drop("n"), "anchor")
+    held = (anchors.join(common, "anchor").unionByName(rest).groupBy("member")
             .agg(F.sort_array(F.collect_set(F.struct("anchor", "place"))).alias("held"))
             .select("member", "held.anchor", "held.place"))
     return (docs.select(_key(), _member(), "text").join(held, "member")
@@ -129,14 +134,15 @@ def _spread(found: DataFrame) -> DataFrame:
     """The stretches, with those of overfull places cut into windows that meet by their hash."""
     split = F.split("words", " ")
     # One row of 16 bytes at most for each SHARD_WORDS words of the corpus.
-    heavy = (found.select("place", hashed(F.col("words")).alias("id"), F.size(split).alias("n")).distinct()
-             .groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") > SHARD_WORDS)
-             .select("place", F.lit(True).alias("heavy")))
+    # Stored, so that Spark knows its size and sends it to the stretches if that is small.
+    heavy = stored(found.select("place", hashed(F.col("words")).alias("id"), F.size(split).alias("n")).distinct()
+                   .groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") > SHARD_WORDS)
+                   .select("place", F.lit(True).alias("heavy")), "overfull-places")
     windows = F.transform(F.sequence(F.lit(0), F.size(split) - WINDOW), lambda i: F.struct(
         (F.col("start") + i).alias("start"),
         F.array_join(F.slice(split, i + 1, WINDOW), " ").alias("words")))
     pieces = F.when(F.col("heavy"), windows).otherwise(F.array(F.struct("start", "words")))
-    return (found.join(F.broadcast(heavy), "place", "left")
+    return (found.join(heavy, "place", "left")
             .select("key", "place", "heavy", F.explode(pieces).alias("s"))
             .select("key", "s.start", "s.words",
                     F.when(F.col("heavy"), F.xxhash64("s.words")).otherwise(F.col("place")).alias("place")))
