@@ -7,6 +7,7 @@ from dockyard.operators import linkage
 from dockyard.sources import feed as feedmod
 from dockyard.sources import tables
 from pyspark.sql import functions as F
+from tests.conftest import csv_record, feed_frame
 
 
 def test_components_match_union_find(spark, sf0001):
@@ -56,3 +57,19 @@ def test_components_match_union_find(spark, sf0001):
         assert (g["root_file"], g["root_line"]) == root
         assert g["group_size"] == sizes[root]
     assert any(v["group_size"] > 1 for v in got.values())
+
+
+def test_shipments_sent_under_one_id_stay_out_of_the_graph(spark, monkeypatch):
+    """Made-up records: 30 shipments, of which one came again under a junk id and one without an id."""
+    seen, roots = [], linkage.component_roots
+    monkeypatch.setattr(linkage, "component_roots", lambda links: (seen.extend(links.collect()), roots(links))[1])
+    sent = [(f"S{i:07d}", f"{i}.50") for i in range(1, 31)]
+    again = [("S0000004", "4.50"), ("TEST", "7.50"), (None, "9.50"), ("TEST", None), (None, None)]
+    bronze = feedmod.bronze(feed_frame(spark, [csv_record(i, "2026-03-01", None, "PENDING", cost=c) for i, c in sent + again]))
+    got = {r["line_no"]: (r["root_line"], r["group_size"], r["group_ids"])
+           for r in linkage.record_linkage_components(bronze).collect()}
+    expected = {n: (n, 1, 1) for n in range(2, 32)}
+    expected |= {5: (5, 2, 1), 32: (5, 2, 1), 8: (8, 3, 2), 33: (8, 3, 2), 35: (8, 3, 2),
+                 10: (10, 2, 1), 34: (10, 2, 1), 36: (36, 1, 0)}
+    assert got == expected
+    assert len({end for link in seen for end in link}) == 4
