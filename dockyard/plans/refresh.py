@@ -32,13 +32,17 @@ def fact_part() -> Column:
     return F.concat_ws("-", upsert.shipment_month(F.col("shipment_date")), id_block(F.col("shipment_id")))
 
 
-def build_gold_parts(store: TableStore) -> None:
-    """Store dimensions, the fact in parts and the sums of both marts over the stored trusted table."""
+def build_gold_parts(store: TableStore) -> DataFrame:
+    """Store dimensions, the fact in parts and the sums of both marts over the stored trusted table.
+
+    Returns the stored fact.
+    """
     trusted = store.read(TRUSTED)
     dims = {name: store.replace(name, build(trusted)) for name, build in DIMENSIONS.items()}
     fact = store.replace_parts(FACT, dimensions.fact_shipments(trusted, dims["dim_location"]), fact_part(), None)
     for name, sums in _sums(fact.withColumn("n", F.lit(1)), dims["dim_status"], dims["dim_carrier"]).items():
         store.replace(name, sums)
+    return fact
 
 
 def _sums(rows: DataFrame, statuses: DataFrame, carriers: DataFrame) -> dict[str, DataFrame]:
@@ -74,7 +78,7 @@ def refresh_gold_parts(store: TableStore, bronze: DataFrame) -> DataFrame:
             affected, "shipment_id", "left_anti")
         touched = differences.select(fact_part().alias("_part")).distinct()
         coming = rebuilt.join(touched, fact_part() == F.col("_part"), "left_semi")
-        store.replace_parts(FACT, kept.unionByName(coming), fact_part(), parts)
+        store.write_parts(FACT, kept.unionByName(coming), fact_part(), parts)
         known = {name: old_dims[name].unionByName(dims[name]).distinct() for name in ("dim_status", "dim_carrier")}
         for name, sums in _sums(differences, known["dim_status"], known["dim_carrier"]).items():
             store.replace(name, mart_sums.added(store.read(name), sums))
@@ -84,26 +88,26 @@ def refresh_gold_parts(store: TableStore, bronze: DataFrame) -> DataFrame:
 def _loaded(spark: SparkSession, data_dir: str) -> tuple[TableStore, DataFrame, DataFrame, DataFrame]:
     """The store after a load; fact and monthly mart before it; the differences it made."""
     store = trusted_store(spark, data_dir)
-    build_gold_parts(store)
-    fact, performance = store.read(FACT), store.read("shipment_performance")
+    fact = build_gold_parts(store)
+    performance = store.read("shipment_performance")
     return store, fact, performance, refresh_gold_parts(store, bronze_of(spark, data_dir))
 
 
 def refresh_changed_fact_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parts of the fact before and after the feed is merged, and which of them were rewritten."""
-    store, before, _, differences = _loaded(spark, data_dir)
-
-    def counted(rows: DataFrame, n: Column, name: str) -> DataFrame:
-        return rows.groupBy(F.year("shipment_date").alias("year"), F.month("shipment_date").alias("month"),
-                            id_block(F.col("shipment_id")).alias("id_block")).agg(n.alias(name))
-    counts = [counted(before, F.count("*"), "rows_before"), counted(store.read(FACT), F.count("*"), "rows_after"),
-              counted(differences, F.count("*"), "differing")]
-    merged = counts[0]
-    for other in counts[1:]:
-        merged = merged.unionByName(other, allowMissingColumns=True)
-    return merged.groupBy("year", "month", "id_block").agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows_before", "rows_after")],
-        (F.coalesce(F.sum("differing"), F.lit(0)) > 0).alias("changed"))
+    """Parts of the fact before and after the feed is merged, and which of them were rewritten.
+
+    A part's rows afterwards are those before and what the differences add or take off, so the
+    many small parts just written aren't read again.
+    """
+    _, before, _, differences = _loaded(spark, data_dir)
+
+    def counted(rows: DataFrame, n_before: Column, n_after: Column, differs: bool) -> DataFrame:
+        return rows.select(F.year("shipment_date").alias("year"), F.month("shipment_date").alias("month"),
+                           id_block(F.col("shipment_id")).alias("id_block"), n_before.cast("long").alias("rows_before"),
+                           n_after.cast("long").alias("rows_after"), F.lit(differs).alias("changed"))
+    rows = counted(before, F.lit(1), F.lit(1), False).unionByName(counted(differences, F.lit(0), F.col("n"), True))
+    return rows.groupBy("year", "month", "id_block").agg(
+        F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after"), F.max("changed").alias("changed"))
 
 
 def restate_marts_after_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from dockyard.operators import dimensions, marts, mart_sums
 from dockyard.plans import refresh
@@ -75,3 +76,20 @@ def test_reports_of_a_load(spark, sf0001):
     assert all(r.changed or r.rows_before == r.rows_after for r in parts)
     figures = refresh.restate_marts_after_load(spark, sf0001).collect()
     assert sum(r.total_after for r in figures) > sum(r.total_before for r in figures) > 0
+
+
+def test_written_parts_are_counted_without_reading_them(spark, sf0001, monkeypatch):
+    read, stores, versions = TableStore.read, [], []
+
+    def noted(self, name):
+        if name == refresh.FACT:
+            stores.append(self)
+            versions.append(len(self._commits(name)))
+        return read(self, name)
+    monkeypatch.setattr(TableStore, "read", noted)
+    parts = refresh.refresh_changed_fact_parts(spark, sf0001)
+    got = {(r.year, r.month, r.id_block): r.rows_after for r in parts.where("rows_after > 0").collect()}
+    assert versions == [1, 1]
+    stored = read(stores[0], refresh.FACT).groupBy(
+        F.year("shipment_date"), F.month("shipment_date"), refresh.id_block(F.col("shipment_id"))).count()
+    assert got == {tuple(r)[:3]: r[3] for r in stored.collect()}
